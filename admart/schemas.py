@@ -15,8 +15,22 @@ RAW_TABLES = {"facebook": "facebook_ads", "google": "google_ads", "tiktok": "tik
 EXPORT_TIME = "extracted_at"
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "DATE": T.DateType(),
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "DOUBLE": T.DoubleType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def _struct(columns: str) -> T.StructType:
+    """A nullable StructType from ``"name TYPE, name TYPE"`` (usable before a session exists)."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Required columns of each raw export, as the platforms deliver them.

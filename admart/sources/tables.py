@@ -36,6 +36,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def child(self, name: str) -> Warehouse:
+        """A sub-namespace, for a deployment whose tables must not mix with the batch ones."""
+        return Warehouse(self.spark, self.path(name))
+
     def checkpoint_location(self, name: str) -> str:
         """Streaming checkpoint folder of the query ``name``."""
         return f"{self.root}/_checkpoints/{name}"
@@ -85,6 +89,16 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` is laid out in ``column=value`` folders (a listing, no scan)."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """The session's reliable checkpoint folder, set from ``fallback`` only when none is configured."""
     sc = spark.sparkContext
