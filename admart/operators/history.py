@@ -22,13 +22,15 @@ AD_GROUP_ID = {"facebook_ads": "ad_set_id", "google_ads": "ad_group_id", "tiktok
 def latest_versions(staged: DataFrame, keys: Sequence[str] = GRAIN, order: str = EXPORT_TIME) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (export time).
 
-    A ``max_by`` aggregate rather than a ranking window: each task keeps only
-    its best row per key before the shuffle, so repeats and restatements
-    collapse map-side.  NULL key parts compare equal.  Among differing rows
-    tied on the greatest export time, one is kept.
+    A ``max`` over a struct led by the export time rather than a ranking
+    window: each task keeps only its best row per key before the shuffle, so
+    repeats and restatements collapse map-side.  NULL key parts compare
+    equal.  Differing rows tied on the greatest export time are decided by
+    the remaining columns in order (a NULL below any value), so the result
+    never depends on row order, batching or repeated merges.
     """
-    payload = [c for c in staged.columns if c not in keys]
-    picked = staged.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(order)).alias("_row"))
+    rest = [c for c in staged.columns if c not in keys and c != order]
+    picked = staged.groupBy(*keys).agg(F.max(F.struct(order, *rest)).alias("_row"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in staged.columns])
 
 

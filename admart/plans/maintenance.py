@@ -44,6 +44,7 @@ from admart.plans.marts import (
 )
 from admart.schemas import (
     EXPORT_TIME,
+    GRAIN,
     MART_COLUMNS,
     PLATFORM_SUMMARY_COLUMNS,
     PLATFORMS,
@@ -254,10 +255,12 @@ STAGED_WITH_EXPORT_TIME_SQL = " UNION ALL ".join(
     for sql, table in ((STG_FACEBOOK_ADS_SQL, "facebook_ads"), (STG_GOOGLE_ADS_SQL, "google_ads"),
                        (STG_TIKTOK_ADS_SQL, "tiktok_ads")))
 
+_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in STAGING_COLUMNS if c not in GRAIN)
+
 UPSERT_AD_GROUP_DAYS_SQL = f"""
 SELECT * EXCLUDE (_k) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY date, source, campaign_id, ad_group_id
-                               ORDER BY extracted_at DESC) AS _k
+                               ORDER BY extracted_at DESC, {_TIE_ORDER}) AS _k
   FROM ({STAGED_WITH_EXPORT_TIME_SQL}) staged
 ) ranked WHERE _k = 1
 """

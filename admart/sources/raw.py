@@ -41,6 +41,11 @@ def _load(spark: SparkSession, table: str, raw_dir: str | None, catalog_table: s
     return spark.read.parquet(raw_path(raw_dir, table))
 
 
+def check_schema(table: str, found: T.StructType) -> None:
+    """Raise :class:`RawSchemaError` when ``found`` lacks a required column or mistypes one."""
+    _check(table, found)
+
+
 def _check(table: str, found: T.StructType) -> None:
     stored = {f.name: f.dataType for f in found.fields}
     problems = []

@@ -28,7 +28,7 @@ from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums
 from admart.operators.conform import SPECS, conform, union_feeds, with_row_metrics
 from admart.operators.quality import NOT_NULL_COLUMNS, failures_to_rows
 from admart.schemas import CAMPAIGN_KEY, CAMPAIGN_SUMMARY_COLUMNS, EXPORT_TIME, MART_COLUMNS, PLATFORMS, RAW_TABLES
-from admart.sources.raw import RAW_SCHEMAS, read_raw
+from admart.sources.raw import RAW_SCHEMAS, check_schema
 from admart.sources.tables import Warehouse
 
 _DEFAULT_TRIGGER = {"availableNow": True}
@@ -36,7 +36,7 @@ _DEFAULT_TRIGGER = {"availableNow": True}
 
 def raw_stream(spark: SparkSession, raw_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one raw export's files in ``raw_dir``, with the declared schema and export time."""
-    read_raw(spark, table, raw_dir, keep_export_time=True)  # fails fast on a missing or mistyped column
+    check_schema(table, spark.read.parquet(f"{raw_dir.rstrip('/')}/{table}*.parquet").schema)
     schema = T.StructType([*RAW_SCHEMAS[table].fields, T.StructField(EXPORT_TIME, T.TimestampType())])
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_trigger:
