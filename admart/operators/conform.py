@@ -101,9 +101,15 @@ def stage_tiktok(raw: DataFrame, keep_export_time: bool = False) -> DataFrame:
 
 
 def union_feeds(*staged: DataFrame) -> DataFrame:
-    """Stack conformed feeds by column name, keeping every row (bag semantics)."""
+    """Stack conformed feeds by column name, keeping every row (bag semantics).
+
+    Feeds whose columns already agree in name and order are stacked directly,
+    which is the same result and cheaper to plan than resolving by name.
+    """
     if not staged:
         raise ValueError("need at least one feed")
+    if all(df.columns == staged[0].columns for df in staged[1:]):
+        return reduce(lambda a, b: a.union(b), staged)
     return reduce(lambda a, b: a.unionByName(b), staged)
 
 

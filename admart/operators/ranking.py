@@ -30,7 +30,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """
     ranged = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
-    sizes = ranged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Sizes come from the numbered rows themselves, reading every column, so the
+    # plan below is identical to the main branch and Spark reuses its shuffles.
+    sizes = local.groupBy("_slice").agg(F.max(F.struct("_local", *df.columns)).alias("_last"))
+    sizes = sizes.select("_slice", F.col("_last._local").alias("_n"))
     offsets = sizes.select(
         "_slice",
         (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
