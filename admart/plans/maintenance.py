@@ -97,27 +97,38 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
 
 # --- latest export per ad-group day ---------------------------------------
 
+MERGE_PARTITION = "report_month"
+
+
 def merge_latest(spark: SparkSession, incoming: DataFrame, wh: Warehouse, name: str) -> DataFrame:
     """Merge conformed rows with ``extracted_at`` into the table keeping each key's latest export.
 
-    Reads only the stored date folders the incoming rows touch, keeps the
-    latest version per (date, source, campaign_id, ad_group_id), cuts the
-    lineage with a reliable checkpoint (so the folders can be replaced while
-    nothing reads them) and overwrites just those folders.  Merging the same
-    rows again leaves the table unchanged.
+    The table is partitioned by report month (exports restate and deliver
+    late within weeks, so a merge touches the last few months).  Only the
+    stored months the incoming rows touch are read; the latest version per
+    (date, source, campaign_id, ad_group_id) is kept, the lineage is cut with
+    a reliable checkpoint (so the folders can be replaced while nothing reads
+    them) and just those month folders are overwritten.  Merging the same rows
+    again leaves the table unchanged.
     """
     path = wh.path(name)
     columns = incoming.columns
+    month = F.trunc("date", "month")
+    schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.DateType())])
     if not path_exists(spark, path):
-        _by_date(latest_versions(incoming)).write.mode("overwrite").partitionBy("date").parquet(path)
-        return wh.read(name, columns, schema=incoming.schema)
-    stored = wh.read(name, columns, schema=incoming.schema)
-    touched = incoming.select(F.col("date").alias("_d")).distinct()
-    affected = stored.join(touched, stored["date"].eqNullSafe(touched["_d"]), "left_semi")
+        latest = _by_date(latest_versions(incoming)).withColumn(MERGE_PARTITION, month)
+        latest.write.mode("overwrite").partitionBy(MERGE_PARTITION).parquet(path)
+        return wh.read(name, columns, schema=schema)
+    stored = wh.read(name, schema=schema)
+    # One row per touched month: bounded by the calendar, so broadcasting it is safe at any size.
+    touched = incoming.select(month.alias("_m")).distinct()
+    affected = stored.join(F.broadcast(touched), stored[MERGE_PARTITION].eqNullSafe(touched["_m"]), "left_semi")
     checkpoint_dir(spark, wh.path("_checkpoints/lineage"))
-    merged = _by_date(latest_versions(affected.unionByName(incoming))).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    return wh.read(name, columns, schema=incoming.schema)
+    merged = latest_versions(affected.select(*columns).unionByName(incoming))
+    merged = _by_date(merged).withColumn(MERGE_PARTITION, month).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MERGE_PARTITION).parquet(path))
+    return wh.read(name, columns, schema=schema)
 
 
 def upsert_ad_group_days(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
