@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from admart.operators import history, quality
 from admart.operators.conform import union_feeds
 from admart.plans.marts import load_mart, over_mart, staged_feeds
-from admart.schemas import RAW_TABLES
+from admart.schemas import RAW_SCHEMAS, RAW_TABLES
 from admart.sources.raw import raw_path, read_raw, schema_report
 
 
@@ -215,3 +215,28 @@ PLATFORM_DATE_GAPS_SQL = over_mart("""
 SELECT d.source, d.missing_date FROM days d
 WHERE NOT EXISTS (SELECT 1 FROM unified_model u WHERE u.source = d.source AND u.date = d.missing_date)
 """)
+
+# Spark's names for the DuckDB types the raw exports use.
+_SPARK_TYPE_NAMES = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "FLOAT": "float",
+    "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
+}
+
+_DECLARED_ROWS = ", ".join(
+    f"('{t}', '{f.name}', '{f.dataType.simpleString()}')"
+    for t in RAW_TABLES.values() for f in RAW_SCHEMAS[t].fields)
+
+_TYPE_CASE = "CASE column_type " + " ".join(
+    f"WHEN '{duck}' THEN '{spark}'" for duck, spark in _SPARK_TYPE_NAMES.items()) + " ELSE lower(column_type) END"
+
+VALIDATE_RAW_SCHEMAS_SQL = f"""
+WITH declared(table_name, column_name, expected_type) AS (VALUES {_DECLARED_ROWS}),
+found AS ({' UNION ALL '.join(
+    f"SELECT '{t}' AS table_name, column_name, {_TYPE_CASE} AS found_type FROM (DESCRIBE {t})"
+    for t in RAW_TABLES.values())})
+SELECT COALESCE(d.table_name, f.table_name) AS table_name, COALESCE(d.column_name, f.column_name) AS column_name,
+       d.expected_type, f.found_type,
+       CASE WHEN f.found_type IS NULL THEN 'missing' WHEN d.expected_type IS NULL THEN 'extra'
+            WHEN d.expected_type = f.found_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM declared d FULL JOIN found f ON d.table_name = f.table_name AND d.column_name = f.column_name
+"""

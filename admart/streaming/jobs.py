@@ -8,7 +8,7 @@ files, so a restarted query resumes where it stopped: the Parquet sink
 commits each micro-batch once, and the aggregate sinks rewrite their table
 from the checkpointed state of the aggregation.  No watermark is set, so rows
 of any lateness still update their day; the aggregation state is bounded by
-the number of groups (platform days, campaign days, or one row), not by the
+the number of groups (platform days, campaigns, or one row), not by the
 number of rows.
 
 By default a run processes everything available and stops
@@ -89,12 +89,16 @@ def streaming_platform_daily_totals(spark: SparkSession, raw_dir: str, warehouse
     return spark.read.parquet(path)
 
 
-def _campaign_report(campaign_days: DataFrame) -> DataFrame:
-    """The campaign report from per-(campaign, date) sums: one row per date makes counts exact."""
-    agg = campaign_days.groupBy(*CAMPAIGN_KEY).agg(
-        F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date"),
-        F.count("date").alias("active_days"),
-        *[F.sum(m).alias(f"total_{m}") for m in REPORT_MEASURES])
+def _campaign_report(campaign_parts: DataFrame) -> DataFrame:
+    """The campaign report from per-(campaign, day bucket) partial aggregates.
+
+    Active days are exact: each part carries a bitmap of its distinct days,
+    and buckets of days never overlap, so the counts add up.
+    """
+    agg = campaign_parts.groupBy(*CAMPAIGN_KEY).agg(
+        F.min("first_seen_date").alias("first_seen_date"), F.max("last_seen_date").alias("last_seen_date"),
+        F.coalesce(F.sum(F.bitmap_count("_days")), F.lit(0)).cast("bigint").alias("active_days"),
+        *[F.sum(f"total_{m}").alias(f"total_{m}") for m in REPORT_MEASURES])
     derived = {
         "ctr": M.ctr("total_clicks", "total_impressions"),
         "cpc": M.cpc("total_cost", "total_clicks"),
@@ -112,13 +116,19 @@ def streaming_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str
                                trigger: dict | None = None, wait: bool = True) -> DataFrame:
     """The lifetime campaign report, updated as rows arrive.
 
-    The stream keeps sums per (campaign key, date); distinct active days are
-    then an exact count of those rows, which a streaming distinct count
-    could not give.
+    A streaming aggregation cannot count distinct values, so the state keeps,
+    per campaign key, a bitmap of the days seen (Spark's ``bitmap_*``
+    functions, one bucket of 32,768 days per group in practice) next to the
+    running sums and date range.  The state therefore holds one row per
+    campaign, however many days or rows it has, and active days stay exact.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
     path = wh.path("rpt_ads_campaign_summary")
-    agg = conformed_stream(spark, raw_dir).groupBy(*CAMPAIGN_KEY, "date").agg(*sums(REPORT_MEASURES))
+    day = F.unix_date("date")
+    agg = conformed_stream(spark, raw_dir).groupBy(*CAMPAIGN_KEY, F.bitmap_bucket_number(day).alias("_bucket")).agg(
+        F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date"),
+        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("_days"),
+        *sums(REPORT_MEASURES, "total_"))
     writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite(path, _campaign_report))
     _run(writer, "rpt_ads_campaign_summary", wh, trigger, wait)
     return spark.read.parquet(path)
