@@ -85,3 +85,25 @@ def column_profile(raw: DataFrame, table: str) -> DataFrame:
 def declared_columns(table: str) -> list[str]:
     """The declared raw columns of ``table`` plus its export time."""
     return RAW_SCHEMAS[table].fieldNames() + [EXPORT_TIME]
+
+
+def restatement_overcount(staged: DataFrame, keys: Sequence[str] = ("source", "campaign_id")) -> DataFrame:
+    """Per campaign, how far keeping every export inflates cost and conversions.
+
+    Compares sums over all exported rows (what the mart and its reports add
+    up) with sums over the latest export of each ad-group day.  Both sides
+    are aggregated to the campaign grain before they meet, so the join is
+    between two campaign-sized tables.
+    """
+    keys = list(keys)
+    measures = ["cost", "conversions"]
+    every = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"),
+                                      *[F.sum(m).alias(f"raw_{m}") for m in measures])
+    latest = latest_versions(staged).groupBy(*[F.col(k).alias(f"_current_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("current_rows"), *[F.sum(m).alias(f"current_{m}") for m in measures])
+    cond = [F.col(k).eqNullSafe(F.col(f"_current_{k}")) for k in keys]
+    joined = every.join(latest, cond, "full")
+    key_cols = [F.coalesce(F.col(k), F.col(f"_current_{k}")).alias(k) for k in keys]
+    diffs = [(F.col(f"raw_{m}") - F.col(f"current_{m}")).alias(f"{m}_overcount") for m in measures]
+    return joined.select(*key_cols, "raw_rows", "current_rows", "raw_cost", "current_cost",
+                         "raw_conversions", "current_conversions", *diffs)

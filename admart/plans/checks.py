@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admart.operators import history, quality
 from admart.operators.conform import union_feeds
-from admart.plans.marts import load_mart, over_mart, staged_feeds
+from admart.plans.marts import (
+    LATEST_TIE_ORDER,
+    STAGED_WITH_EXPORT_TIME_SQL,
+    load_mart,
+    over_mart,
+    staged_feeds,
+)
 from admart.schemas import RAW_SCHEMAS, RAW_TABLES
 from admart.sources.raw import raw_path, read_raw, schema_report
 
@@ -74,6 +80,11 @@ def restated_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.restated_rows(staged_feeds(spark, raw_dir, keep_export_time=True))
 
 
+def restatement_overcount(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per campaign, cost and conversions added by repeated and restated exports."""
+    return history.restatement_overcount(staged_feeds(spark, raw_dir, keep_export_time=True))
+
+
 def platform_date_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Calendar days missing from each platform's daily series."""
     return quality.date_gaps(load_mart(spark, raw_dir))
@@ -240,3 +251,27 @@ SELECT COALESCE(d.table_name, f.table_name) AS table_name, COALESCE(d.column_nam
             WHEN d.expected_type = f.found_type THEN 'ok' ELSE 'type_mismatch' END AS status
 FROM declared d FULL JOIN found f ON d.table_name = f.table_name AND d.column_name = f.column_name
 """
+
+RESTATEMENT_OVERCOUNT_SQL = f"""
+WITH staged AS ({STAGED_WITH_EXPORT_TIME_SQL}),
+latest AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY date, source, campaign_id, ad_group_id
+                                 ORDER BY extracted_at DESC, {LATEST_TIE_ORDER}) AS _k FROM staged
+  ) r WHERE _k = 1
+),
+every AS (
+  SELECT source, campaign_id, COUNT(*) AS raw_rows, SUM(cost) AS raw_cost,
+         CAST(SUM(conversions) AS BIGINT) AS raw_conversions
+  FROM staged GROUP BY source, campaign_id
+),
+cur AS (
+  SELECT source, campaign_id, COUNT(*) AS current_rows, SUM(cost) AS current_cost,
+         CAST(SUM(conversions) AS BIGINT) AS current_conversions
+  FROM latest GROUP BY source, campaign_id
+)
+SELECT COALESCE(e.source, c.source) AS source, COALESCE(e.campaign_id, c.campaign_id) AS campaign_id,
+       raw_rows, current_rows, raw_cost, current_cost, raw_conversions, current_conversions,
+       raw_cost - current_cost AS cost_overcount, raw_conversions - current_conversions AS conversions_overcount
+FROM every e FULL JOIN cur c ON e.source = c.source AND e.campaign_id IS NOT DISTINCT FROM c.campaign_id
+"""

@@ -32,10 +32,9 @@ from admart.operators.history import latest_versions
 from admart.operators.quality import failed_tests, is_valid
 from admart.operators.trends import with_trends
 from admart.plans.marts import (
+    LATEST_TIE_ORDER,
     PLATFORM_DAILY_BODY_SQL,
-    STG_FACEBOOK_ADS_SQL,
-    STG_GOOGLE_ADS_SQL,
-    STG_TIKTOK_ADS_SQL,
+    STAGED_WITH_EXPORT_TIME_SQL,
     UNIFIED_MODEL_SQL,
     UNION_PLATFORMS_SQL,
     load_mart,
@@ -44,7 +43,6 @@ from admart.plans.marts import (
 )
 from admart.schemas import (
     EXPORT_TIME,
-    GRAIN,
     MART_COLUMNS,
     PLATFORM_SUMMARY_COLUMNS,
     PLATFORMS,
@@ -261,17 +259,10 @@ def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, ware
 
 BACKFILL_MART_DATES_SQL = over_mart("SELECT * FROM unified_model WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'")
 
-STAGED_WITH_EXPORT_TIME_SQL = " UNION ALL ".join(
-    sql.replace(f"FROM {table}", f", extracted_at FROM {table}")
-    for sql, table in ((STG_FACEBOOK_ADS_SQL, "facebook_ads"), (STG_GOOGLE_ADS_SQL, "google_ads"),
-                       (STG_TIKTOK_ADS_SQL, "tiktok_ads")))
-
-_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in STAGING_COLUMNS if c not in GRAIN)
-
 UPSERT_AD_GROUP_DAYS_SQL = f"""
 SELECT * EXCLUDE (_k) FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY date, source, campaign_id, ad_group_id
-                               ORDER BY extracted_at DESC, {_TIE_ORDER}) AS _k
+                               ORDER BY extracted_at DESC, {LATEST_TIE_ORDER}) AS _k
   FROM ({STAGED_WITH_EXPORT_TIME_SQL}) staged
 ) ranked WHERE _k = 1
 """
