@@ -169,3 +169,38 @@ def date_gaps(mart: DataFrame) -> DataFrame:
     calendar = spans.select("source", F.explode(F.sequence("lo", "hi")).alias("missing_date"))
     seen = days.withColumnRenamed("date", "missing_date")
     return calendar.join(seen, ["source", "missing_date"], "left_anti")
+
+
+RECONCILED_MEASURES = ("impressions", "clicks", "cost", "conversions")
+
+
+def reconcile(mart: DataFrame, daily: DataFrame, campaigns: DataFrame, platforms: DataFrame,
+              measures: Sequence[str] = RECONCILED_MEASURES, rel_tol: float = 1e-9) -> DataFrame:
+    """Totals of each measure over the mart and the three reports, and whether they agree.
+
+    Each table is reduced to one row of sums (the campaign report's measures
+    are its ``total_`` columns); the rows are stacked and pivoted by table, so
+    no join is needed.  ``matches`` is true when the largest and smallest
+    total differ by at most ``rel_tol`` of the larger magnitude.
+    """
+    tables = {"mart": (mart, ""), "daily": (daily, ""), "campaign": (campaigns, "total_"),
+              "platform": (platforms, "")}
+    pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in measures)
+    stacked = [
+        df.agg(*[F.sum(prefix + m).alias(m) for m in measures])
+        .selectExpr(f"'{name}' AS table_name", f"stack({len(measures)}, {pairs}) AS (measure, total)")
+        for name, (df, prefix) in tables.items()
+    ]
+    rows = stacked[0]
+    for more in stacked[1:]:
+        rows = rows.union(more)
+    wide = rows.groupBy("measure").agg(
+        *[F.max(F.when(F.col("table_name") == name, F.col("total"))).alias(f"{name}_total") for name in tables])
+    totals = [F.col(f"{name}_total") for name in tables]
+    hi, lo = F.greatest(*totals), F.least(*totals)
+    present = F.lit(True)
+    for t in totals:
+        present = present & t.isNotNull()
+    close = (hi - lo) <= F.lit(rel_tol) * F.greatest(F.abs(hi), F.abs(lo))
+    matches = F.when(hi.isNull(), F.lit(True)).otherwise(present & close)
+    return wide.select("measure", *[f"{name}_total" for name in tables], matches.alias("matches"))
