@@ -72,3 +72,17 @@ def test_quarantine_split_keeps_every_row(spark):
     valid = mart.where(quality.is_valid()).count()
     held = mart.where(~quality.is_valid()).select(quality.failed_tests().alias("t")).collect()
     assert valid + len(held) == mart.count() and [r.t for r in held] == ["not_null_cost"]
+
+
+def test_reconcile_flags_a_report_that_does_not_add_up(spark):
+    from admart.operators.aggregate import campaign_summary
+    from admart.operators.conform import daily_report
+    from admart.operators.trends import platform_summary
+
+    mart = golden_mart(spark)
+    daily, campaigns, platforms = daily_report(mart), campaign_summary(mart), platform_summary(mart)
+    ok = {r.measure: r.matches for r in quality.reconcile(mart, daily, campaigns, platforms).collect()}
+    assert ok == {"impressions": True, "clicks": True, "cost": True, "conversions": True}
+    short = platforms.where(F.col("source") != "tiktok")
+    bad = {r.measure: r.matches for r in quality.reconcile(mart, daily, campaigns, short).collect()}
+    assert bad["cost"] is False and bad["impressions"] is False
