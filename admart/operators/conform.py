@@ -71,15 +71,20 @@ def conform(raw: DataFrame, spec: PlatformSpec, keep_export_time: bool = False)
     when asked, as the 25th column).  A required column missing from ``raw``
     raises, rather than being padded.
     """
+    stored = {f.name: f.dataType for f in raw.schema.fields}
     cols = []
     for name in STAGING.fieldNames():
         dtype = _STAGING_TYPES[name]
         if name == "source":
             cols.append(F.lit(spec.tag).alias("source"))
         elif name in spec.provided:
-            cols.append(F.col(spec.source_column(name)).cast(dtype).alias(name))
+            src = spec.source_column(name)
+            if src not in stored:
+                raise ValueError(f"{spec.table}: missing column {src}")
+            c = F.col(src) if stored[src] == dtype else F.col(src).cast(dtype.simpleString())
+            cols.append(c.alias(name))
         else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            cols.append(F.lit(None).cast(dtype.simpleString()).alias(name))
     if keep_export_time:
         cols.append(F.col(EXPORT_TIME))
     return raw.select(*cols)

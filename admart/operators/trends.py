@@ -29,22 +29,27 @@ def _day_number(date: str) -> Column:
     return F.unix_date(F.col(date))
 
 
+def _windows(by: Sequence[str], order: str, basis: str):
+    """The ordered window of a series and its frame for ``basis``."""
+    if basis == "rows":
+        return Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_first())
+    return Window.partitionBy(*by).orderBy(_day_number(order))
+
+
 def rolling_mean(c: str, by: Sequence[str], order: str = "date", size: int = 7, basis: str = "rows") -> Column:
     """Mean of the non-NULL values of ``c`` in this row and the ``size - 1`` before it."""
+    w = _windows(by, order, basis)
     if basis == "rows":
-        w = Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_first()).rowsBetween(-(size - 1), 0)
-        return F.avg(c).over(w)
-    w = Window.partitionBy(*by).orderBy(_day_number(order)).rangeBetween(-(size - 1), 0)
-    return F.when(F.col(order).isNotNull(), F.avg(c).over(w))
+        return F.avg(c).over(w.rowsBetween(-(size - 1), 0))
+    return F.when(F.col(order).isNotNull(), F.avg(c).over(w.rangeBetween(-(size - 1), 0)))
 
 
 def prior(c: str, by: Sequence[str], offset: int, order: str = "date", basis: str = "rows") -> Column:
     """Value of ``c`` ``offset`` rows (or calendar days) earlier; NULL without such a row."""
+    w = _windows(by, order, basis)
     if basis == "rows":
-        w = Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_first())
         return F.lag(c, offset).over(w)
-    w = Window.partitionBy(*by).orderBy(_day_number(order)).rangeBetween(-offset, -offset)
-    return F.when(F.col(order).isNotNull(), F.max(c).over(w))
+    return F.when(F.col(order).isNotNull(), F.max(c).over(w.rangeBetween(-offset, -offset)))
 
 
 def with_trends(daily: DataFrame, by: Sequence[str] = ("source",), basis: str = "rows") -> DataFrame:
@@ -59,10 +64,9 @@ def with_trends(daily: DataFrame, by: Sequence[str] = ("source",), basis: str =
     windows = [rolling_mean(c, by, basis=basis).alias(f"{c}_7d_avg") for c in ROLLING]
     windows += [prior(c, by, 7, basis=basis).alias(f"{c}_wow_prior") for c in WOW]
     windows += [prior(c, by, 30, basis=basis).alias(f"{c}_mom_prior") for c in MOM]
-    stepped = daily.select("*", *windows)
     changes = [M.pct_change(c, f"{c}_wow_prior").alias(f"{c}_wow_pct_change") for c in WOW]
     changes += [M.pct_change(c, f"{c}_mom_prior").alias(f"{c}_mom_pct_change") for c in MOM]
-    return stepped.select("*", *changes)
+    return daily.select("*", *windows).select("*", *changes)
 
 
 def platform_summary(mart: DataFrame, basis: str = "rows") -> DataFrame:

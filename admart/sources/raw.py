@@ -75,7 +75,8 @@ def read_raw(
     df = _load(spark, table, raw_dir, catalog_table)
     stored = {f.name: f.dataType for f in df.schema.fields}
     _check(table, df.schema)
-    cols = [F.col(f.name) if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+    cols = [F.col(f.name) if stored[f.name] == f.dataType
+            else F.col(f.name).cast(f.dataType.simpleString()).alias(f.name)
             for f in RAW_SCHEMAS[table].fields]
     if keep_export_time:
         if EXPORT_TIME not in df.columns:
