@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files admart.zip -m admart refresh_reports s3a://bucket/landing/ads
+    spark-submit --py-files admart.zip admart/__main__.py refresh_reports s3a://bucket/landing/ads
     python -m admart kpi_cards /data/landing/ads --show 20
 
 The job's result is printed (``--show`` rows) or written as Parquet to
