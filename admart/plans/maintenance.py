@@ -13,6 +13,11 @@
   and recomputes the report's KPIs and trends from them.
 * ``backfill_mart_dates`` rebuilds a date range of the date-partitioned mart.
 
+Partitioned writes go straight from the tasks that produce the rows, with no
+extra shuffle: raw exports arrive in export order, so each scan split holds
+few report dates and writes few files, and no task is forced to take all
+rows of a large day or of many identical repeated rows.
+
 Every job reads the raw exports it needs with filters that reach the Parquet
 scans (export time, report date), so the work of a run grows with the new
 data, not with the history.
@@ -57,19 +62,10 @@ LOAD_LOG_SCHEMA = "table_name string, loaded_through timestamp, run_at timestamp
 
 # --- date-partitioned mart ------------------------------------------------
 
-def _by_date(df: DataFrame) -> DataFrame:
-    """Spread rows so a date-partitioned write makes few files and no hot task.
-
-    Range partitioning on (date, campaign, ad group) keeps a day's rows
-    together when the day is small and splits a large day across tasks.
-    """
-    return df.repartitionByRange("date", "campaign_id", "ad_group_id")
-
-
 def materialize_mart_by_date(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the mart partitioned by report date (NULL date in its own folder) and read it back."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("by_date")
-    return wh.write(_by_date(load_mart(spark, raw_dir)), "unified_model", partition_by=("date",))
+    return wh.write(load_mart(spark, raw_dir), "unified_model", partition_by=("date",))
 
 
 def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03-01", end: str = "2025-03-31",
@@ -87,8 +83,7 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
         materialize_mart_by_date(spark, raw_dir, warehouse)
     else:
         rows = load_mart(spark, raw_dir).where(F.col("date").between(lo, hi))
-        (_by_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(path))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
     stored = wh.read("unified_model", MART_COLUMNS, schema=load_mart(spark, raw_dir).schema)
     return stored.where(F.col("date").between(lo, hi))
 
@@ -114,7 +109,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, wh: Warehouse, name:
     month = F.trunc("date", "month")
     schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.DateType())])
     if not path_exists(spark, path):
-        latest = _by_date(latest_versions(incoming)).withColumn(MERGE_PARTITION, month)
+        latest = latest_versions(incoming).withColumn(MERGE_PARTITION, month)
         latest.write.mode("overwrite").partitionBy(MERGE_PARTITION).parquet(path)
         return wh.read(name, columns, schema=schema)
     stored = wh.read(name, schema=schema)
@@ -123,7 +118,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, wh: Warehouse, name:
     affected = stored.join(F.broadcast(touched), stored[MERGE_PARTITION].eqNullSafe(touched["_m"]), "left_semi")
     checkpoint_dir(spark, wh.path("_checkpoints/lineage"))
     merged = latest_versions(affected.select(*columns).unionByName(incoming))
-    merged = _by_date(merged).withColumn(MERGE_PARTITION, month).checkpoint(eager=True)
+    merged = merged.withColumn(MERGE_PARTITION, month).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MERGE_PARTITION).parquet(path))
     return wh.read(name, columns, schema=schema)
