@@ -38,7 +38,6 @@ from admart.operators.quality import failed_tests, is_valid
 from admart.operators.trends import with_trends
 from admart.plans.marts import (
     LATEST_TIE_ORDER,
-    PLATFORM_DAILY_BODY_SQL,
     STAGED_WITH_EXPORT_TIME_SQL,
     UNIFIED_MODEL_SQL,
     UNION_PLATFORMS_SQL,
@@ -276,5 +275,3 @@ FROM (VALUES ('facebook'), ('google'), ('tiktok')) p(source)
 LEFT JOIN unified_model u ON u.source = p.source
 GROUP BY p.source
 """)
-
-PLATFORM_DAILY_TOTALS_SQL = over_mart(PLATFORM_DAILY_BODY_SQL)

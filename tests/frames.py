@@ -1,4 +1,8 @@
-"""Comparing Spark results with expected rows as multisets, floats within a relative 1e-9."""
+"""Comparing Spark results with expected rows as multisets, floats within 1e-9 (relative, or absolute near 0).
+
+Differences of sums (such as an overcount of zero) carry rounding from summation order, so values
+near zero are compared absolutely.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +45,7 @@ def canonical_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 def _same(x, y) -> bool:
     if isinstance(x, float) and isinstance(y, float):
-        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
     return x == y
 
 
