@@ -1,8 +1,8 @@
 """Keeping published tables current without full rebuilds.
 
 * ``upsert_ad_group_days`` merges exports into a table holding the latest
-  export of each ad-group day; only the report dates an export touches are
-  read and rewritten (dynamic partition overwrite of a date-partitioned table).
+  export of each ad-group day; only the report months an export touches are
+  read and rewritten (dynamic partition overwrite of a month-partitioned table).
 * ``incremental_mart_refresh`` appends the rows exported since the previous
   run.  Each run writes its rows into a folder named after the load's lower
   bound, and records the new bound in an append-only log only after the rows
