@@ -144,18 +144,28 @@ def current_unified_model(spark: SparkSession, raw_dir: str, warehouse: str | No
 
 # --- quarantine -----------------------------------------------------------
 
-def quarantine_invalid_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load valid rows as ``unified_model`` and divert rows failing a data test to ``unified_model_quarantine``.
+QUARANTINE_STATUS = "load_status"
+
 
-    Returns valid and quarantined row counts per platform, always three rows.
+def quarantine_invalid_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load valid rows as ``unified_model`` and divert rows failing a data test to a quarantine table.
+
+    One pass over the raw exports writes both: rows are tagged ``valid`` or
+    ``quarantined`` (with the names of the tests they fail) and written as
+    one table partitioned by that tag, whose two folders are the mart
+    (``unified_model``) and the quarantine table.  No row is lost or written
+    twice.  Returns valid and quarantined row counts per platform, always
+    three rows.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("validated")
     mart = load_mart(spark, raw_dir)
-    valid = wh.write(mart.where(is_valid()), "unified_model")
-    held = wh.write(mart.where(~is_valid()).withColumn("failed_tests", failed_tests()), "unified_model_quarantine")
-    counts = (valid.select("source", F.lit(1).alias("v"), F.lit(0).alias("q"))
-              .unionByName(held.select("source", F.lit(0).alias("v"), F.lit(1).alias("q")))
-              .groupBy("source").agg(F.sum("v").alias("valid_rows"), F.sum("q").alias("quarantined_rows")))
+    status = F.when(is_valid(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    tagged = mart.select("*", failed_tests().alias("failed_tests"), status.alias(QUARANTINE_STATUS))
+    tagged.write.mode("overwrite").partitionBy(QUARANTINE_STATUS).parquet(wh.path("loaded"))
+    stored = wh.read("loaded", schema=tagged.schema)
+    counts = stored.groupBy("source").agg(
+        F.count_if(F.col(QUARANTINE_STATUS) == "valid").alias("valid_rows"),
+        F.count_if(F.col(QUARANTINE_STATUS) == "quarantined").alias("quarantined_rows"))
     platforms = spark.createDataFrame([(p,) for p in PLATFORMS], "source string")
     return platforms.join(counts, "source", "left").select(
         "source",
@@ -163,6 +173,17 @@ def quarantine_invalid_rows(spark: SparkSession, raw_dir: str, warehouse: str |
         F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"))
 
 
+def validated_tables(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> dict[str, DataFrame]:
+    """The stored ``unified_model`` and ``unified_model_quarantine`` written by :func:`quarantine_invalid_rows`."""
+    wh = Warehouse.for_source(spark, raw_dir, warehouse).child("validated")
+    stored = spark.read.parquet(wh.path("loaded"))
+    return {
+        "unified_model": stored.where(F.col(QUARANTINE_STATUS) == "valid").select(*MART_COLUMNS),
+        "unified_model_quarantine": stored.where(F.col(QUARANTINE_STATUS) == "quarantined")
+        .select(*MART_COLUMNS, "failed_tests"),
+    }
+
+
 # --- incremental loads ----------------------------------------------------
 
 def _load_marks(spark: SparkSession, wh: Warehouse, log: str) -> dict[str, dt.datetime]:
