@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.functions import utc_date
@@ -90,20 +90,29 @@ def declared_columns(table: str) -> list[str]:
 def restatement_overcount(staged: DataFrame, keys: Sequence[str] = ("source", "campaign_id")) -> DataFrame:
     """Per campaign, how far keeping every export inflates cost and conversions.
 
-    Compares sums over all exported rows (what the mart and its reports add
-    up) with sums over the latest export of each ad-group day.  Both sides
-    are aggregated to the campaign grain before they meet, so the join is
-    between two campaign-sized tables.
+    ``raw_*`` sum every exported row (what the mart and its reports add up),
+    ``current_*`` only the latest export of each ad-group day, and
+    ``*_overcount`` the amounts counted beyond that latest export (a missing
+    value taken as 0).  Two aggregations and no join: rows collapse to one
+    per ad-group day (map-side, so a large group of repeats is combined
+    before the shuffle), then to one per campaign.  A campaign without
+    repeats or restatements has an overcount of exactly 0.
     """
     keys = list(keys)
-    measures = ["cost", "conversions"]
-    every = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"),
-                                      *[F.sum(m).alias(f"raw_{m}") for m in measures])
-    latest = latest_versions(staged).groupBy(*[F.col(k).alias(f"_current_{k}") for k in keys]).agg(
-        F.count(F.lit(1)).alias("current_rows"), *[F.sum(m).alias(f"current_{m}") for m in measures])
-    cond = [F.col(k).eqNullSafe(F.col(f"_current_{k}")) for k in keys]
-    joined = every.join(latest, cond, "full")
-    key_cols = [F.coalesce(F.col(k), F.col(f"_current_{k}")).alias(k) for k in keys]
-    diffs = [(F.col(f"raw_{m}") - F.col(f"current_{m}")).alias(f"{m}_overcount") for m in measures]
-    return joined.select(*key_cols, "raw_rows", "current_rows", "raw_cost", "current_cost",
-                         "raw_conversions", "current_conversions", *diffs)
+    rest = [c for c in staged.columns if c not in GRAIN and c != EXPORT_TIME]
+    per_day = staged.groupBy(*GRAIN).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("cost").alias("_cost"), F.sum("conversions").alias("_conv"),
+        F.max(F.struct(EXPORT_TIME, *rest)).alias("_latest"))
+    repeated = F.col("_n") > 1
+
+    def beyond(total: str, latest: str, zero) -> Column:
+        extra = F.coalesce(F.col(total), zero) - F.coalesce(F.col(f"_latest.{latest}"), zero)
+        return F.sum(F.when(repeated, extra).otherwise(zero))
+
+    return per_day.groupBy(*keys).agg(
+        F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("current_rows"),
+        F.sum("_cost").alias("raw_cost"), F.sum("_latest.cost").alias("current_cost"),
+        F.sum("_conv").alias("raw_conversions"), F.sum("_latest.conversions").alias("current_conversions"),
+        beyond("_cost", "cost", F.lit(0.0)).alias("cost_overcount"),
+        beyond("_conv", "conversions", F.lit(0).cast("bigint")).alias("conversions_overcount"),
+    )

@@ -254,24 +254,20 @@ FROM declared d FULL JOIN found f ON d.table_name = f.table_name AND d.column_na
 
 RESTATEMENT_OVERCOUNT_SQL = f"""
 WITH staged AS ({STAGED_WITH_EXPORT_TIME_SQL}),
-latest AS (
-  SELECT * FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY date, source, campaign_id, ad_group_id
-                                 ORDER BY extracted_at DESC, {LATEST_TIE_ORDER}) AS _k FROM staged
-  ) r WHERE _k = 1
-),
-every AS (
-  SELECT source, campaign_id, COUNT(*) AS raw_rows, SUM(cost) AS raw_cost,
-         CAST(SUM(conversions) AS BIGINT) AS raw_conversions
-  FROM staged GROUP BY source, campaign_id
-),
-cur AS (
-  SELECT source, campaign_id, COUNT(*) AS current_rows, SUM(cost) AS current_cost,
-         CAST(SUM(conversions) AS BIGINT) AS current_conversions
-  FROM latest GROUP BY source, campaign_id
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY date, source, campaign_id, ad_group_id
+                               ORDER BY extracted_at DESC, {LATEST_TIE_ORDER}) AS _k,
+         COUNT(*) OVER (PARTITION BY date, source, campaign_id, ad_group_id) AS _n,
+         SUM(cost) OVER (PARTITION BY date, source, campaign_id, ad_group_id) AS _cost,
+         SUM(conversions) OVER (PARTITION BY date, source, campaign_id, ad_group_id) AS _conv
+  FROM staged
 )
-SELECT COALESCE(e.source, c.source) AS source, COALESCE(e.campaign_id, c.campaign_id) AS campaign_id,
-       raw_rows, current_rows, raw_cost, current_cost, raw_conversions, current_conversions,
-       raw_cost - current_cost AS cost_overcount, raw_conversions - current_conversions AS conversions_overcount
-FROM every e FULL JOIN cur c ON e.source = c.source AND e.campaign_id IS NOT DISTINCT FROM c.campaign_id
+SELECT source, campaign_id, CAST(SUM(_n) AS BIGINT) AS raw_rows, COUNT(*) AS current_rows,
+       SUM(_cost) AS raw_cost, SUM(cost) AS current_cost,
+       CAST(SUM(_conv) AS BIGINT) AS raw_conversions, CAST(SUM(conversions) AS BIGINT) AS current_conversions,
+       SUM(CASE WHEN _n > 1 THEN COALESCE(_cost, 0) - COALESCE(cost, 0) ELSE 0 END) AS cost_overcount,
+       CAST(SUM(CASE WHEN _n > 1 THEN COALESCE(_conv, 0) - COALESCE(conversions, 0) ELSE 0 END) AS BIGINT)
+         AS conversions_overcount
+FROM ranked WHERE _k = 1
+GROUP BY source, campaign_id
 """
