@@ -41,3 +41,23 @@ def test_stream_resumes_from_checkpoint(spark, sf001, scratch, warehouse):
     tests = {r.test_name: r.failures for r in jobs.streaming_data_tests(spark, landing, warehouse).collect()}
     want = {r.test_name: r.failures for r in checks.run_data_tests(spark, sf001).collect()}
     assert tests == want
+
+
+def test_stream_aggregates_update_old_days_after_restart(spark, sf001, scratch, warehouse):
+    from admart.plans import components
+
+    landing = f"{scratch}/landing-agg-{warehouse.rsplit('-', 1)[-1]}"
+    _land(spark, sf001, landing, "a", 0)
+    jobs.streaming_campaign_summary(spark, landing, warehouse)
+    jobs.streaming_platform_daily_totals(spark, landing, warehouse)
+    _land(spark, sf001, landing, "b", 1)
+    campaigns = jobs.streaming_campaign_summary(spark, landing, warehouse)
+    daily = jobs.streaming_platform_daily_totals(spark, landing, warehouse)
+    want_campaigns = marts.load_campaign_summary(spark, sf001)
+    want_daily = components.platform_daily_kpis(spark, sf001)
+    assert campaigns.columns == want_campaigns.columns and daily.columns == want_daily.columns
+    exact = ["source", "campaign_id", "campaign_name", "first_seen_date", "last_seen_date", "active_days",
+             "total_impressions", "total_clicks", "total_conversions"]
+    assert _same(campaigns.select(*exact), want_campaigns.select(*exact))
+    keys = ["date", "source", "impressions", "clicks", "conversions", "video_views", "engagement_actions"]
+    assert _same(daily.select(*keys), want_daily.select(*keys))
