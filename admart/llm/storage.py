@@ -1,0 +1,26 @@
+"""Intermediate results kept in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from admart.sources.tables import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to shared storage and read back.
+
+    Cuts the lineage, so that later steps neither repeat the work nor depend
+    on executors that may be lost.  The folder has a new name on every call.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder; one beside the warehouse's tables where none is configured."""
+    return checkpoint_dir(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
