@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admart.llm.bpe import bpe_functions
 from admart.llm.simhash import near_duplicates
 
 
@@ -16,3 +17,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
     found = near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its token ids and of the text decoded from them."""
+    encode, decode = bpe_functions(spark)
+    encoded = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
