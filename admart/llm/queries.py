@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm.bpe import bpe_functions
+from admart.llm.decontaminate import benchmark_matches, words_hit
 from admart.llm.simhash import near_duplicates
 
 
@@ -29,3 +30,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words and benchmark items that it shares verbatim, ten words or more at a time."""
+    found = benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        words_hit().alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+        "spans",
+    )
