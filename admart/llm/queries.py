@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from admart.llm.bpe import bpe_functions
 from admart.llm.decontaminate import benchmark_matches, words_hit
+from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
 
 
@@ -44,3 +45,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("spans") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality measures, whether it is too short or repetitive, and whether all rules keep it."""
+    measured = quality_measures(read_table(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes())
