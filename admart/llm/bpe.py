@@ -183,4 +183,5 @@ def bpe_functions(spark: SparkSession, path: str | None = None) -> tuple[Callabl
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([automaton.value.decode(i or b"") for i in ids], dtype=object)
 
-    return encode, decode
+    # Spark repeats a deterministic function wherever its result is used.
+    return encode.asNondeterministic(), decode
