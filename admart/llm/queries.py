@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm.bpe import bpe_functions
 from admart.llm.decontaminate import benchmark_matches, words_hit
+from admart.llm.language import language_udf, train_language_model
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
 
@@ -52,3 +53,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = quality_measures(read_table(spark, folder, "documents"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes())
+
+
+def held_out_documents() -> Column:
+    """Whether a document is kept from language training: a quarter of them, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language, learnt from the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    predict = language_udf(docs, train_language_model(docs.where(~held_out_documents())))
+    return docs.select("doc_id", held_out_documents().alias("held_out"), predict("text").alias("found")).select(
+        "doc_id", "held_out", "found.*"
+    )
