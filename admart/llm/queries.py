@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm.bpe import bpe_functions
+from admart.llm.credentials import BASE_KINDS, find_secrets, of_kind
 from admart.llm.decontaminate import benchmark_matches, words_hit
 from admart.llm.language import language_udf, train_language_model
 from admart.llm.quality_rules import passes, quality_measures
@@ -67,3 +68,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out_documents().alias("held_out"), predict("text").alias("found")).select(
         "doc_id", "held_out", "found.*"
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets found in it: counts of known formats, their digest, and all spans."""
+    spans = read_table(spark, folder, "documents").select("doc_id", find_secrets("text").alias("found"))
+    return spans.select(
+        "doc_id",
+        *(F.size(of_kind("found", kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(F.array_join(of_kind("found", *BASE_KINDS), ","), 256).alias("base_sha256"),
+        F.array_join("found", ",").alias("spans"),
+    )
