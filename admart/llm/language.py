@@ -131,4 +131,5 @@ def language_udf(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Co
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t or "") for t in texts], columns=["lang_pred", "score"])
 
-    return predict
+    # Its fields are used in several places, for which Spark would repeat a deterministic function.
+    return predict.asNondeterministic()

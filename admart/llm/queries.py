@@ -11,6 +11,15 @@ from admart.llm.decontaminate import benchmark_matches, words_hit
 from admart.llm.language import language_udf, train_language_model
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
+from admart.llm.url_templates import UrlRule, judge_urls
+
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +88,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(of_kind("found", *BASE_KINDS), ","), 256).alias("base_sha256"),
         F.array_join("found", ",").alias("spans"),
     )
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the rule that fits its URL, if any, and whether to allow or block it."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
