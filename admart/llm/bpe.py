@@ -21,8 +21,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Contractions, letters, digits, other signs, white space: the split of byte-level vocabularies.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PREFIX = 3  # bytes by which the longest token from a place on is looked up
-CACHE_WORDS = 200_000
-CACHE_ARCS = 1_000_000
+CACHE_WORDS = 100_000
+CACHE_ARCS = 200_000
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -15,7 +15,7 @@ TRAINING_ROWS = 1000
 MODEL_WORDS = 50_000
 MODEL_GRAMS = 100_000
 LONGEST_GRAM = 5
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
