@@ -12,12 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.llm.text import word_pieces
+from admart.llm.text import LETTERS, word_pieces
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
-# A-Z become lower case; of ASCII, all but letters and digits separates words.
-_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 RESULT = "n_words bigint, spans array<array<bigint>>, items array<string>"
 
 
@@ -32,7 +30,7 @@ class TestWindows:
         self.numbers: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set[str]] = defaultdict(set)
         for item, text in items:
-            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(_LETTERS).split()]
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(LETTERS).split()]
             for start in range(max(1, len(words) - window + 1) if words else 0):
                 found[tuple(words[start : start + window])].add(item)
         self.items = [sorted(i) for i in found.values()]
@@ -84,7 +82,7 @@ def _scan(texts: pd.Series, windows: TestWindows) -> pd.DataFrame:
     totals, runs, places, owners = np.zeros(len(texts), np.int64), [], [], []
     for doc, text in enumerate(texts):
         overlap = 0
-        for words in word_pieces((text or b"").translate(_LETTERS), width - 1):
+        for words in word_pieces((text or b"").translate(LETTERS), width - 1):
             numbers = np.fromiter(map(windows.numbers.get, words, repeat(0)), np.int64, len(words))
             start = totals[doc] - overlap
             totals[doc] += len(words) - overlap

@@ -9,6 +9,7 @@ from admart.llm.bpe import bpe_functions
 from admart.llm.credentials import BASE_KINDS, find_secrets, of_kind
 from admart.llm.decontaminate import benchmark_matches, words_hit
 from admart.llm.language import language_udf, train_language_model
+from admart.llm.passages import repeated_passages
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
 from admart.llm.url_templates import UrlRule, judge_urls
@@ -93,3 +94,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the rule that fits its URL, if any, and whether to allow or block it."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier document, exactly or nearly."""
+    return repeated_passages(read_table(spark, folder, "documents"))

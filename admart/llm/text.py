@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator
 
 PIECE_BYTES = 1 << 20
+# For bytes.translate: A-Z become lower case; of ASCII, all but letters and digits separates words.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
