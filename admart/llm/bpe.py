@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from admart.llm.text import bound_batches
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Contractions, letters, digits, other signs, white space: the split of byte-level vocabularies.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -173,6 +175,7 @@ def bpe_functions(spark: SparkSession, path: str | None = None) -> tuple[Callabl
     text.  NULL counts as the empty text, which has no tokens.  The automaton
     is compiled once and broadcast; its size is that of the vocabulary file.
     """
+    bound_batches(spark)
     automaton = spark.sparkContext.broadcast(load_automaton(path))
 
     @F.pandas_udf("binary")

@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from admart.llm.text import LETTERS, word_pieces
+from admart.llm.text import LETTERS, bound_batches, word_pieces
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
@@ -140,6 +140,7 @@ def benchmark_matches(
     one item).  With more than one block the documents are read once for each,
     and rows that share an id are joined into one.
     """
+    bound_batches(docs.sparkSession)
     from_items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col("text").cast("binary").alias("text")).where(F.col("text").isNotNull())
     size = from_items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1

@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.llm.text import bound_batches
+
 UNDETERMINED = "und"
 TRAINING_ROWS = 1000
 MODEL_WORDS = 50_000
@@ -125,6 +127,7 @@ def language_udf(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Co
     words of the whole text.  A text that is NULL or has no letters is ``und``
     with score 0.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

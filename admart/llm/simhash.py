@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from admart.llm.components import connected_components
 from admart.llm.storage import stored
-from admart.llm.text import word_pieces
+from admart.llm.text import bound_batches, word_pieces
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -115,6 +115,7 @@ def near_duplicates(
     Copies share one fingerprint, so that links are sought between distinct
     fingerprints only, however large a group of copies is.
     """
+    bound_batches(docs.sparkSession)
     prints = stored(
         docs.select(F.col(id_col).alias("id"), simhash_udf(shingle)(F.col(text_col).cast("binary")).alias("fingerprint"))
     )
