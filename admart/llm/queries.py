@@ -12,6 +12,7 @@ from admart.llm.language import language_udf, train_language_model
 from admart.llm.passages import repeated_passages
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
+from admart.llm.toxicity import train_chain
 from admart.llm.url_templates import UrlRule, judge_urls
 
 URL_RULES = (
@@ -99,3 +100,10 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier document, exactly or nearly."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probabilities of low quality and, with that known, of toxicity, and whether it is toxic."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return train_chain(docs, labels, ["low_quality", "toxic"]).predict(docs).drop("low_quality")
