@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admart.sources.tables import stored
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in that order.
@@ -19,39 +21,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), "*")
 
 
-def _shuffles_reused(spark) -> bool:
-    conf = spark.conf
-    return (conf.get("spark.sql.exchange.reuse", "true").lower() == "true"
-            and conf.get("spark.sql.adaptive.enabled", "true").lower() == "true")
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1, 2, 3 ... in ``order`` without funnelling them through one task.
 
     Rows are range-partitioned on ``order`` (each partition holds a contiguous
-    slice of the ordering), numbered within their slice, and shifted by the
-    number of rows in all earlier slices.  The offsets table has one row per
+    slice of the ordering), numbered within their slice, and stored once, so
+    that slices and their sizes always agree.  Each number is then shifted by
+    the rows in all earlier slices.  The offsets table has one row per
     partition, a size bounded by the partition count, so broadcasting it is
-    safe at any data size.  Both uses of the numbered rows read one shared
-    shuffle (Spark reuses the identical exchange), so they agree on the
-    slices; where exchange reuse is switched off the numbered rows are
-    checkpointed instead.  ``order`` should be total (ties broken by a key).
+    safe at any data size.  ``order`` should be total (ties broken by a key).
     """
-    spark = df.sparkSession
     ranged = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
-    if not _shuffles_reused(spark):
-        # Two evaluations of the range shuffle could sample different bounds;
-        # store the numbered rows once so both branches see the same slices.
-        local = local.checkpoint(eager=True)
-    # Sizes come from the numbered rows themselves, reading every column, so the
-    # plan below is identical to the main branch and Spark reuses its shuffles.
-    sizes = local.groupBy("_slice").agg(F.max(F.struct("_local", *df.columns)).alias("_last"))
-    sizes = sizes.select("_slice", F.col("_last._local").alias("_n"))
-    offsets = sizes.select(
-        "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
-    numbered = local.join(F.broadcast(offsets), "_slice")
+    local = stored(ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order))))
+    sizes = local.groupBy("_slice").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    numbered = local.join(F.broadcast(sizes.select("_slice", before.alias("_before"))), "_slice")
     rank = (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local")).cast("bigint")
     return numbered.select(*df.columns, rank.alias(name))

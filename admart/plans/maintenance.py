@@ -1,38 +1,27 @@
 """Keeping published tables current without full rebuilds.
 
-* ``upsert_ad_group_days`` merges exports into a table holding the latest
-  export of each ad-group day; only the report months an export touches are
-  read and rewritten (dynamic partition overwrite of a month-partitioned table).
+* ``upsert_ad_group_days`` merges the exports since its last run into a table
+  holding the latest export of each ad-group day; only the report months that
+  these touch are read and replaced.
 * ``incremental_mart_refresh`` appends the rows exported since the previous
-  run.  Each run writes its rows into a folder named after the load's lower
-  bound, and records the new bound in an append-only log only after the rows
-  are stored, so a stopped run that is started again rewrites the same folder
-  instead of appending twice.
-* ``incremental_platform_summary_refresh`` folds the same incremental loads
-  into per-load daily sums (bounded by the calendar, never by the row count)
-  and recomputes the report's KPIs and trends from them.
+  run.  Rows and the new load mark are published in one step, so a run that
+  stops halfway has loaded nothing and its rows come with the next one.
+* ``incremental_platform_summary_refresh`` folds new exports into per-load
+  daily sums (bounded by the calendar, never by the row count) and recomputes
+  the report's KPIs and trends from them.
 * ``backfill_mart_dates`` rebuilds a date range of the date-partitioned mart.
-
-Partitioned writes go straight from the tasks that produce the rows, with no
-extra shuffle: raw exports arrive in export order, so each scan split holds
-few report dates and writes few files, and no task is forced to take all
-rows of a large day or of many identical repeated rows.
-
-Every job reads the raw exports it needs with filters that reach the Parquet
-scans (export time, report date), so the work of a run grows with the new
-data, not with the history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums, totals
-from admart.operators.conform import SPECS, conform, with_row_metrics
+from admart.operators.conform import with_row_metrics
 from admart.operators.history import latest_versions
 from admart.operators.quality import failed_tests, is_valid
 from admart.operators.trends import with_trends
@@ -50,41 +39,40 @@ from admart.schemas import (
     MART_COLUMNS,
     PLATFORM_SUMMARY_COLUMNS,
     PLATFORMS,
-    RAW_TABLES,
     STAGING_COLUMNS,
 )
-from admart.sources.raw import read_raw
-from admart.sources.tables import Warehouse, checkpoint_dir, is_partitioned_by, path_exists
-
-LOAD_LOG_SCHEMA = "table_name string, loaded_through timestamp, run_at timestamp"
+from admart.sources.tables import Version, Warehouse
 
 
 # --- date-partitioned mart ------------------------------------------------
 
 def materialize_mart_by_date(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Write the mart partitioned by report date (NULL date in its own folder) and read it back."""
+    """Write the mart partitioned by report date (NULL date in its own folder) and read it back.
+
+    Rows are gathered by date before the write, so that a date becomes a few
+    files and not one from every export read; a large date is split among tasks.
+    """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("by_date")
-    return wh.write(load_mart(spark, raw_dir), "unified_model", partition_by=("date",))
+    return wh.write(load_mart(spark, raw_dir).hint("rebalance", "date"), "unified_model", partition_by=("date",))
 
 
 def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03-01", end: str = "2025-03-31",
                         warehouse: str | None = None) -> DataFrame:
     """Rebuild the stored date-partitioned mart for ``start``..``end`` from the current raw exports.
 
-    Only the date folders in the range are replaced; other dates and the NULL
-    date folder are not read or written.  The first run, with no stored mart,
-    builds the whole table.  Returns the stored rows of the range.
+    Only the dates in the range are replaced, and those that have no raw rows
+    any more disappear; other dates and the NULL date are not read or written.
+    The first run, with no stored mart, builds the whole table.  Returns the
+    stored rows of the range.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("by_date")
-    path = wh.path("unified_model")
-    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
-    if not is_partitioned_by(spark, path, "date"):
-        materialize_mart_by_date(spark, raw_dir, warehouse)
-    else:
-        rows = load_mart(spark, raw_dir).where(F.col("date").between(lo, hi))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    stored = wh.read("unified_model", MART_COLUMNS, schema=load_mart(spark, raw_dir).schema)
-    return stored.where(F.col("date").between(lo, hi))
+    mart = load_mart(spark, raw_dir)
+    in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    if not wh.exists("unified_model"):
+        return materialize_mart_by_date(spark, raw_dir, warehouse).where(in_range)
+    wh.replace_partitions(mart.where(in_range).hint("rebalance", "date"), "unified_model", "date",
+                          lambda value: value[:1].isdigit() and start <= value <= end)
+    return wh.read("unified_model", MART_COLUMNS, schema=mart.schema).where(in_range)
 
 
 # --- latest export per ad-group day ---------------------------------------
@@ -92,34 +80,26 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
 MERGE_PARTITION = "report_month"
 
 
-def merge_latest(spark: SparkSession, incoming: DataFrame, wh: Warehouse, name: str) -> DataFrame:
+def merge_latest(incoming: DataFrame, wh: Warehouse, name: str, marks: dict[str, int] | None = None) -> DataFrame:
     """Merge conformed rows with ``extracted_at`` into the table keeping each key's latest export.
 
     The table is partitioned by report month (exports restate and deliver
     late within weeks, so a merge touches the last few months).  Only the
-    stored months the incoming rows touch are read; the latest version per
-    (date, source, campaign_id, ad_group_id) is kept, the lineage is cut with
-    a reliable checkpoint (so the folders can be replaced while nothing reads
-    them) and just those month folders are overwritten.  Merging the same rows
-    again leaves the table unchanged.
+    stored months that the incoming rows touch are read and replaced; the
+    latest version per (date, source, campaign_id, ad_group_id) is kept.
+    Merging the same rows again leaves the table unchanged.
     """
-    path = wh.path(name)
     columns = incoming.columns
-    month = F.trunc("date", "month")
-    schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.DateType())])
-    if not path_exists(spark, path):
-        latest = latest_versions(incoming).withColumn(MERGE_PARTITION, month)
-        latest.write.mode("overwrite").partitionBy(MERGE_PARTITION).parquet(path)
-        return wh.read(name, columns, schema=schema)
-    stored = wh.read(name, schema=schema)
-    # One row per touched month: bounded by the calendar, so broadcasting it is safe at any size.
-    touched = incoming.select(month.alias("_m")).distinct()
-    affected = stored.join(F.broadcast(touched), stored[MERGE_PARTITION].eqNullSafe(touched["_m"]), "left_semi")
-    checkpoint_dir(spark, wh.path("_checkpoints/lineage"))
-    merged = latest_versions(affected.select(*columns).unionByName(incoming))
-    merged = merged.withColumn(MERGE_PARTITION, month).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MERGE_PARTITION).parquet(path))
+    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
+    schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
+    rows, touched = incoming, set()
+    if wh.exists(name):
+        # Months since the first report: bounded by the calendar, whatever the number of rows.
+        touched = {r[0] for r in incoming.select(month).distinct().collect()}
+        before = wh.read(name, schema=schema).where(F.col(MERGE_PARTITION).isin(*touched))
+        rows = before.select(*columns).unionByName(incoming) if touched else incoming
+    latest = latest_versions(rows).withColumn(MERGE_PARTITION, month)
+    wh.replace_partitions(latest, name, MERGE_PARTITION, lambda value: value in touched, marks)
     return wh.read(name, columns, schema=schema)
 
 
@@ -127,94 +107,80 @@ def upsert_ad_group_days(spark: SparkSession, raw_dir: str, warehouse: str | Non
                          incoming: DataFrame | None = None) -> DataFrame:
     """Merge raw exports into ``ad_group_days``: one row per ad-group day, latest export winning.
 
-    ``incoming`` defaults to every raw row conformed with its export time.
+    ``incoming`` defaults to the raw rows exported since the last such run.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("current")
-    rows = incoming if incoming is not None else staged_feeds(spark, raw_dir, keep_export_time=True)
-    return merge_latest(spark, rows, wh, "ad_group_days")
+    if incoming is not None:
+        return merge_latest(incoming, wh, "ad_group_days")
+    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "ad_group_days")
+    return merge_latest(rows, wh, "ad_group_days", marks)
 
 
 def current_unified_model(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """The mart over the latest export of each ad-group day, written as ``unified_model``."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("current")
     current = upsert_ad_group_days(spark, raw_dir, warehouse)
-    mart = with_row_metrics(current.select(*STAGING_COLUMNS))
-    return wh.write(mart, "unified_model")
+    return wh.write(with_row_metrics(current.select(*STAGING_COLUMNS)), "unified_model")
 
 
 # --- quarantine -----------------------------------------------------------
 
-QUARANTINE_STATUS = "load_status"
-
-
 def quarantine_invalid_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load valid rows as ``unified_model`` and divert rows failing a data test to a quarantine table.
-
-    One pass over the raw exports writes both: rows are tagged ``valid`` or
-    ``quarantined`` (with the names of the tests they fail) and written as
-    one table partitioned by that tag, whose two folders are the mart
-    (``unified_model``) and the quarantine table.  No row is lost or written
-    twice.  Returns valid and quarantined row counts per platform, always
-    three rows.
+    """Load valid rows as ``unified_model`` and rows failing a data test as ``unified_model_quarantine``.
+
+    Quarantined rows carry the names of the tests they fail.  Returns valid
+    and quarantined row counts per platform, always three rows.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("validated")
     mart = load_mart(spark, raw_dir)
-    status = F.when(is_valid(), F.lit("valid")).otherwise(F.lit("quarantined"))
-    tagged = mart.select("*", failed_tests().alias("failed_tests"), status.alias(QUARANTINE_STATUS))
-    tagged.write.mode("overwrite").partitionBy(QUARANTINE_STATUS).parquet(wh.path("loaded"))
-    stored = wh.read("loaded", schema=tagged.schema)
-    counts = stored.groupBy("source").agg(
-        F.count_if(F.col(QUARANTINE_STATUS) == "valid").alias("valid_rows"),
-        F.count_if(F.col(QUARANTINE_STATUS) == "quarantined").alias("quarantined_rows"))
+    valid = wh.write(mart.where(is_valid()), "unified_model")
+    held = wh.write(mart.where(~is_valid()).withColumn("failed_tests", failed_tests()), "unified_model_quarantine")
+    one, none = F.lit(1), F.lit(0)
+    counts = valid.select("source", one.alias("v"), none.alias("q")).union(held.select("source", none, one))
     platforms = spark.createDataFrame([(p,) for p in PLATFORMS], "source string")
-    return platforms.join(counts, "source", "left").select(
+    return platforms.join(counts.groupBy("source").agg(F.sum("v").alias("v"), F.sum("q").alias("q")), "source", "left").select(
         "source",
-        F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
-        F.coalesce("quarantined_rows", F.lit(0)).cast("bigint").alias("quarantined_rows"))
+        F.coalesce("v", none).cast("bigint").alias("valid_rows"),
+        F.coalesce("q", none).cast("bigint").alias("quarantined_rows"))
 
 
 def validated_tables(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> dict[str, DataFrame]:
-    """The stored ``unified_model`` and ``unified_model_quarantine`` written by :func:`quarantine_invalid_rows`."""
+    """The tables written by :func:`quarantine_invalid_rows`, by name."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("validated")
-    stored = spark.read.parquet(wh.path("loaded"))
-    return {
-        "unified_model": stored.where(F.col(QUARANTINE_STATUS) == "valid").select(*MART_COLUMNS),
-        "unified_model_quarantine": stored.where(F.col(QUARANTINE_STATUS) == "quarantined")
-        .select(*MART_COLUMNS, "failed_tests"),
-    }
+    return {name: wh.read(name) for name in ("unified_model", "unified_model_quarantine")}
 
 
 # --- incremental loads ----------------------------------------------------
 
-def _load_marks(spark: SparkSession, wh: Warehouse, log: str) -> dict[str, dt.datetime]:
-    """Greatest export time already loaded, per raw table, from the append-only load log."""
-    if not wh.exists(log):
-        return {}
-    rows = wh.read(log, schema=T.StructType.fromDDL(LOAD_LOG_SCHEMA)).groupBy("table_name").agg(
-        F.max("loaded_through").alias("through")).collect()
-    return {r["table_name"]: r["through"] for r in rows if r["through"] is not None}
-
-
-def _new_rows(spark: SparkSession, raw_dir: str, table: str, after: dt.datetime | None,
-              cutoff: dt.datetime | str | None) -> DataFrame:
-    raw = read_raw(spark, table, raw_dir, keep_export_time=True)
-    cond: Column = F.lit(True)
-    if after is not None:
-        cond = cond & (F.col(EXPORT_TIME) > F.lit(after))
-    if cutoff is not None:
-        cond = cond & (F.col(EXPORT_TIME) <= F.lit(cutoff).cast("timestamp"))
-    return raw.where(cond)
-
+def _new_rows(rows: DataFrame, wh: Warehouse, name: str, cutoff: dt.datetime | str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """The rows exported after the table's load marks, and the marks that hold once they are loaded.
 
-def _load_name(table: str, after: dt.datetime | None) -> str:
-    return f"{table}-{'start' if after is None else int(after.replace(tzinfo=dt.timezone.utc).timestamp() * 1e6)}"
+    A mark is the greatest export time loaded of a platform, in microseconds
+    since 1970, so no time zone of any process takes part.  New marks are read
+    before the rows, and bound them: what arrives meanwhile is left to the next run.
+    """
+    version = wh.version(name)
+    marks = version.marks if version else {}
+    new = F.lit(False)
+    for platform in PLATFORMS:
+        after = F.col(EXPORT_TIME) > F.timestamp_micros(F.lit(marks[platform])) if platform in marks else F.lit(True)
+        new = new | ((F.col("source") == platform) & after)
+    found = rows.where(new)
+    if cutoff is not None:
+        found = found.where(F.col(EXPORT_TIME) <= F.lit(cutoff).cast("timestamp"))
+    last = {r[0]: r[1] for r in found.groupBy("source").agg(F.max(F.unix_micros(EXPORT_TIME))).collect() if r[1] is not None}
+    until = F.lit(False)
+    for platform, mark in last.items():
+        until = until | ((F.col("source") == platform) & (F.col(EXPORT_TIME) <= F.timestamp_micros(F.lit(mark))))
+    return found.where(until), marks | last
 
 
-def _record(spark: SparkSession, wh: Warehouse, log: str, marks: dict[str, dt.datetime | None]) -> None:
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(t, m, now) for t, m in marks.items() if m is not None]
-    if rows:
-        spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(wh.path(log))
+def _append(rows: DataFrame, wh: Warehouse, name: str, marks: dict[str, int]) -> DataFrame:
+    """Add rows and their load marks to a table in one step: a run that stops before it has loaded nothing."""
+    before = wh.version(name) or Version()
+    run = wh.write_run(rows, name)
+    wh.publish(name, Version(before.runs | {run: None}, marks))
+    return wh.read(name, schema=rows.schema)
 
 
 def incremental_mart_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -224,22 +190,8 @@ def incremental_mart_refresh(spark: SparkSession, raw_dir: str, warehouse: str |
     ``cutoff=None`` takes everything exported so far.  Returns the stored mart.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("incremental")
-    log = "_loads/unified_model"
-    marks = _load_marks(spark, wh, log)
-    new_marks: dict[str, dt.datetime | None] = {}
-    for tag, table in RAW_TABLES.items():
-        after = marks.get(table)
-        rows = with_row_metrics(conform(_new_rows(spark, raw_dir, table, after, cutoff), SPECS[tag], True))
-        target = wh.path(f"unified_model/load={_load_name(table, after)}")
-        rows.write.mode("overwrite").parquet(target)
-        new_marks[table] = spark.read.parquet(target).agg(F.max(EXPORT_TIME)).first()[0]
-    _record(spark, wh, log, new_marks)
-    return read_incremental_mart(spark, wh)
-
-
-def read_incremental_mart(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The appended mart, in the mart's column order (load folders and export time dropped)."""
-    return spark.read.parquet(wh.path("unified_model")).select(*MART_COLUMNS)
+    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "unified_model", cutoff)
+    return _append(with_row_metrics(rows), wh, "unified_model", marks).select(*MART_COLUMNS)
 
 
 def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -252,22 +204,12 @@ def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, ware
     rows after it, and the raw history is never rescanned.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("incremental")
-    log = "_loads/platform_daily_sums"
-    marks = _load_marks(spark, wh, log)
-    new_marks: dict[str, dt.datetime | None] = {}
-    for tag, table in RAW_TABLES.items():
-        after = marks.get(table)
-        rows = with_row_metrics(conform(_new_rows(spark, raw_dir, table, after, cutoff), SPECS[tag], True))
-        part = rows.groupBy("date", "source").agg(*sums(REPORT_MEASURES), F.max(EXPORT_TIME).alias(EXPORT_TIME))
-        target = wh.path(f"platform_daily_sums/load={_load_name(table, after)}")
-        part.write.mode("overwrite").parquet(target)
-        new_marks[table] = spark.read.parquet(target).agg(F.max(EXPORT_TIME)).first()[0]
-    parts = spark.read.parquet(wh.path("platform_daily_sums"))
+    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "platform_daily_sums", cutoff)
+    added = with_row_metrics(rows).groupBy("date", "source").agg(*sums(REPORT_MEASURES))
+    parts = _append(added, wh, "platform_daily_sums", marks)
     daily = totals(parts, ["date", "source"], {m: m for m in REPORT_MEASURES})
     report = with_trends(platform_kpis(daily), ["source"]).select(*PLATFORM_SUMMARY_COLUMNS)
-    stored = wh.write(report, "rpt_ads_platform_summary")
-    _record(spark, wh, log, new_marks)
-    return stored
+    return wh.write(report, "rpt_ads_platform_summary")
 
 
 # --- DuckDB statements of the same results --------------------------------

@@ -9,11 +9,10 @@ from admart.sources.raw import (
 )
 from admart.sources.tables import (
     Warehouse,
-    materialize,
     read_table,
 )
 
 __all__ = [
-    "RawSchemaError", "Warehouse", "materialize", "raw_path", "read_raw", "read_raw_feeds",
+    "RawSchemaError", "Warehouse", "raw_path", "read_raw", "read_raw_feeds",
     "read_table", "schema_report",
 ]

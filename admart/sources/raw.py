@@ -29,8 +29,11 @@ class RawSchemaError(ValueError):
 
 
 def raw_path(raw_dir: str, table: str) -> str:
-    """Location of a raw export inside a landing folder."""
-    return f"{raw_dir.rstrip('/')}/{table}.parquet"
+    """Where a raw export lies inside a landing folder: one file, a folder of part files, or several of either.
+
+    Their names begin with the table's, as in ``google_ads-2025-03-01.parquet``.
+    """
+    return f"{raw_dir.rstrip('/')}/{table}*.parquet"
 
 
 def _load(spark: SparkSession, table: str, raw_dir: str | None, catalog_table: str | None) -> DataFrame:
@@ -41,6 +44,10 @@ def _load(spark: SparkSession, table: str, raw_dir: str | None, catalog_table: s
     return spark.read.parquet(raw_path(raw_dir, table))
 
 
+def _readable(found: T.DataType, declared: T.DataType) -> bool:
+    return found == declared or found in _WIDENINGS.get(declared, ())
+
+
 def check_schema(table: str, found: T.StructType) -> None:
     """Raise :class:`RawSchemaError` when ``found`` lacks a required column or mistypes one."""
     _check(table, found)
@@ -53,7 +60,7 @@ def _check(table: str, found: T.StructType) -> None:
         have = stored.get(field.name)
         if have is None:
             problems.append(f"missing column {field.name}")
-        elif have != field.dataType and have not in _WIDENINGS.get(field.dataType, ()):
+        elif not _readable(have, field.dataType):
             problems.append(f"{field.name} is {have.simpleString()}, expected {field.dataType.simpleString()}")
     if problems:
         raise RawSchemaError(f"{table}: " + "; ".join(problems))
@@ -98,8 +105,8 @@ def read_raw_feeds(
 def schema_report(spark: SparkSession, table: str, found: T.StructType) -> DataFrame:
     """Compare a stored schema with the declared one, one row per column.
 
-    Status is ``ok``, ``missing``, ``type_mismatch`` (the stored type differs
-    from the declared one) or ``extra`` (stored but not required).  Built from
+    Status is ``ok``, ``missing``, ``type_mismatch`` (the stored type cannot
+    be read as the declared one without loss) or ``extra`` (stored but not required).  Built from
     metadata only, so it costs no scan.
     """
     declared = RAW_SCHEMAS[table]
@@ -111,7 +118,7 @@ def schema_report(spark: SparkSession, table: str, found: T.StructType) -> DataF
         if have is None:
             rows.append((table, field.name, expected, None, "missing"))
         else:
-            status = "ok" if have == field.dataType else "type_mismatch"
+            status = "ok" if _readable(have, field.dataType) else "type_mismatch"
             rows.append((table, field.name, expected, have.simpleString(), status))
     required = set(declared.fieldNames())
     for name, have in stored.items():

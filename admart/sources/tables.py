@@ -1,16 +1,26 @@
 """Published tables: where they live, how they are replaced and read back.
 
-Tables are Parquet folders under a warehouse root.  The root comes from the
-caller or, by default, from the session's ``spark.sql.warehouse.dir`` (shared
-storage on a cluster).  Tables built from one landing folder of raw exports
-live in a namespace of their own, so incremental and streaming state of one
-source never mixes with another's.
+Tables are folders under a warehouse root.  The root comes from the caller or,
+by default, from the session's ``spark.sql.warehouse.dir`` (shared storage on a
+cluster).  Tables built from one landing folder of raw exports live in a
+namespace of their own, so incremental and streaming state of one source never
+mixes with another's.
+
+Nothing is overwritten in place.  Every run writes its rows to a new folder and
+then adds a small version file that lists the folders of the table.  Readers
+take the latest version, and keep reading its folders while later runs write
+theirs; a run that stops halfway leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +28,18 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+@dataclass
+class Version:
+    """The folders a table consists of, by run, and how far its sources are loaded.
+
+    ``runs`` maps a run's folder to its partition folders in use, or to None
+    where the run is not partitioned.  ``marks`` holds one number per source.
+    """
+
+    runs: dict[str, list[str] | None] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+
 class Warehouse:
     """A folder of published tables, streaming checkpoints and load state."""
 
@@ -44,43 +66,92 @@ class Warehouse:
         """Streaming checkpoint folder of the query ``name``."""
         return f"{self.root}/_checkpoints/{name}"
 
-    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-        return materialize(df, self.path(name), partition_by)
-
-    def read(self, name: str, columns: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
-        return read_table(self.spark, self.path(name), columns, schema)
+    def version(self, name: str) -> Version | None:
+        """The latest version of a table, or None where none was published."""
+        fs, folder = _file_system(self.spark, f"{self.path(name)}/_versions")
+        files = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        files = sorted((f for f in files if f.getName().endswith(".json")), key=lambda f: f.getName())
+        if not files:
+            return None
+        stream = fs.open(files[-1])
+        try:
+            return Version(**json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        finally:
+            stream.close()
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return self.version(name) is not None
 
+    def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+        """Replace a table in full and return the rows that this run wrote."""
+        run = self.write_run(df, name, partition_by)
+        self.publish(name, Version({run: None}))
+        return read_table(self.spark, f"{self.path(name)}/{run}", df.columns, df.schema)
+
+    def replace_partitions(
+        self, df: DataFrame, name: str, column: str, replaced: Callable[[str], bool], marks: dict[str, int] | None = None
+    ) -> None:
+        """Write ``df`` as partitions by ``column`` in place of those for whose value (as in folder names) ``replaced`` holds.
+
+        Other partitions stay as they are and are neither read nor written.  A
+        replaced partition for which ``df`` has no rows is gone afterwards.
+        """
+        before = self.version(name) or Version()
+        run = self.write_run(df, name, (column,))
+        runs = {}
+        for old, folders in before.runs.items():
+            kept = [f for f in (folders if folders is not None else self._partitions(name, old)) if not replaced(f.split("=", 1)[1])]
+            if kept:
+                runs[old] = kept
+        self.publish(name, Version(runs | {run: self._partitions(name, run)}, before.marks | (marks or {})))
+
+    def write_run(self, df: DataFrame, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> str:
+        """Write rows to a new folder of the table, which no reader sees before it is published."""
+        run = f"run-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{self.path(name)}/{run}")
+        return run
+
+    def publish(self, name: str, version: Version) -> None:
+        """Make ``version`` the latest one: its file appears under its final name at once, complete."""
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        fs, draft = _file_system(self.spark, f"{self.path(name)}/_versions/{stamp}.draft")
+        stream = fs.create(draft, False)
+        stream.write(json.dumps(version.__dict__).encode())
+        stream.close()
+        if not fs.rename(draft, _file_system(self.spark, f"{self.path(name)}/_versions/{stamp}.json")[1]):
+            raise OSError(f"could not publish a version of {self.path(name)}")
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder exists, asked of the cluster's file system (no scan)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` in full and return it read back.
-
-    With ``partition_by`` the table is laid out in one folder per value (NULL
-    in its own folder), so filters on those columns prune whole folders.  The
-    read-back restores the declared column order, which partitioning moves.
-    """
-    columns = df.columns
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return read_table(df.sparkSession, path, columns, schema=df.schema)
+    def read(self, name: str, columns: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """The latest version of a table."""
+        version = self.version(name)
+        if version is None:
+            raise FileNotFoundError(f"no table was published at {self.path(name)}")
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        parts = []
+        for run, folders in version.runs.items():
+            base = f"{self.path(name)}/{run}"
+            parts.append(reader.option("basePath", base).parquet(*([f"{base}/{f}" for f in folders] if folders else [base])))
+        table = parts[0]
+        for part in parts[1:]:
+            table = table.unionByName(part)
+        return table.select(*(columns or (schema.names if schema is not None else table.columns)))
+
+    def _partitions(self, name: str, run: str) -> list[str]:
+        fs, folder = _file_system(self.spark, f"{self.path(name)}/{run}")
+        return [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The cluster's file system for a path, and the path as that system takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
 def read_table(
     spark: SparkSession, path: str, columns: list[str] | None = None, schema: StructType | None = None
 ) -> DataFrame:
-    """Read a published table, in the given column order when ``columns`` is set.
+    """Read a folder of Parquet files, in the given column order when ``columns`` is set.
 
     A ``schema`` skips footer inference and types partition folders exactly.
     """
@@ -89,14 +160,17 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-def is_partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
-    """Whether the table at ``path`` is laid out in ``column=value`` folders (a listing, no scan)."""
-    if not path_exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder and read back.
+
+    Cuts the lineage, so that later steps neither repeat the work nor depend
+    on executors that may be lost.  The folder has a new name on every call.
+    """
+    spark = df.sparkSession
+    fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    path = f"{checkpoint_dir(spark, fallback).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str) -> str:

@@ -28,7 +28,7 @@ from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums
 from admart.operators.conform import SPECS, conform, union_feeds, with_row_metrics
 from admart.operators.quality import NOT_NULL_COLUMNS, failures_to_rows
 from admart.schemas import CAMPAIGN_KEY, CAMPAIGN_SUMMARY_COLUMNS, EXPORT_TIME, MART_COLUMNS, PLATFORMS, RAW_TABLES
-from admart.sources.raw import RAW_SCHEMAS, check_schema
+from admart.sources.raw import RAW_SCHEMAS, check_schema, raw_path
 from admart.sources.tables import Warehouse
 
 _DEFAULT_TRIGGER = {"availableNow": True}
@@ -36,12 +36,13 @@ _DEFAULT_TRIGGER = {"availableNow": True}
 
 def raw_stream(spark: SparkSession, raw_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one raw export's files in ``raw_dir``, with the declared schema and export time."""
-    check_schema(table, spark.read.parquet(f"{raw_dir.rstrip('/')}/{table}*.parquet").schema)
+    path = raw_path(raw_dir, table)
+    check_schema(table, spark.read.parquet(path).schema)
     schema = T.StructType([*RAW_SCHEMAS[table].fields, T.StructField(EXPORT_TIME, T.TimestampType())])
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(raw_dir)
+    return reader.parquet(path)
 
 
 def conformed_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,31 +63,32 @@ def _run(writer, name: str, wh: Warehouse, trigger: dict | None, wait: bool) ->
 
 
 def streaming_mart_ingest(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
-                          trigger: dict | None = None, wait: bool = True) -> DataFrame:
+                          trigger: dict | None = None, wait: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving raw rows, conformed, to the streamed ``unified_model``; returns the stored mart."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
-    writer = conformed_stream(spark, raw_dir).writeStream.format("parquet").outputMode("append") \
+    writer = conformed_stream(spark, raw_dir, max_files_per_trigger).writeStream.format("parquet").outputMode("append") \
         .option("path", wh.path("unified_model"))
     _run(writer, "unified_model", wh, trigger, wait)
     return spark.read.parquet(wh.path("unified_model")).select(*MART_COLUMNS)
 
 
-def _rewrite(table_path: str, shape):
+def _replace(wh: Warehouse, name: str, shape):
     """A ``foreachBatch`` sink replacing a table with a function of the aggregation's full result."""
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(table_path)
+        wh.write(shape(batch), name)
     return sink
 
 
 def streaming_platform_daily_totals(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
-                                    trigger: dict | None = None, wait: bool = True) -> DataFrame:
+                                    trigger: dict | None = None, wait: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily sums and KPIs per platform, updated as rows arrive (late rows update their own day)."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
-    path = wh.path("platform_daily_totals")
-    agg = conformed_stream(spark, raw_dir).groupBy("date", "source").agg(*sums(REPORT_MEASURES))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite(path, platform_kpis))
+    agg = conformed_stream(spark, raw_dir, max_files_per_trigger).groupBy("date", "source").agg(*sums(REPORT_MEASURES))
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_replace(wh, "platform_daily_totals", platform_kpis))
     _run(writer, "platform_daily_totals", wh, trigger, wait)
-    return spark.read.parquet(path)
+    return wh.read("platform_daily_totals")
 
 
 def _campaign_report(campaign_parts: DataFrame) -> DataFrame:
@@ -113,7 +115,8 @@ def _campaign_report(campaign_parts: DataFrame) -> DataFrame:
 
 
 def streaming_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
-                               trigger: dict | None = None, wait: bool = True) -> DataFrame:
+                               trigger: dict | None = None, wait: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The lifetime campaign report, updated as rows arrive.
 
     A streaming aggregation cannot count distinct values, so the state keeps,
@@ -123,26 +126,25 @@ def streaming_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str
     campaign, however many days or rows it has, and active days stay exact.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
-    path = wh.path("rpt_ads_campaign_summary")
     day = F.unix_date("date")
-    agg = conformed_stream(spark, raw_dir).groupBy(*CAMPAIGN_KEY, F.bitmap_bucket_number(day).alias("_bucket")).agg(
+    agg = conformed_stream(spark, raw_dir, max_files_per_trigger).groupBy(*CAMPAIGN_KEY, F.bitmap_bucket_number(day).alias("_bucket")).agg(
         F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date"),
         F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("_days"),
         *sums(REPORT_MEASURES, "total_"))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite(path, _campaign_report))
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_replace(wh, "rpt_ads_campaign_summary", _campaign_report))
     _run(writer, "rpt_ads_campaign_summary", wh, trigger, wait)
-    return spark.read.parquet(path)
+    return wh.read("rpt_ads_campaign_summary")
 
 
 def streaming_data_tests(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
-                         trigger: dict | None = None, wait: bool = True) -> DataFrame:
+                         trigger: dict | None = None, wait: bool = True,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """The mart's five data test failure counts, updated as rows arrive."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
-    path = wh.path("data_tests")
     src = F.col("source")
     counts = [F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in NOT_NULL_COLUMNS]
     counts.append(F.count_if(src.isNotNull() & ~src.isin(*PLATFORMS)).alias("accepted_values_source"))
-    agg = conformed_stream(spark, raw_dir).agg(*counts)
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_rewrite(path, failures_to_rows))
+    agg = conformed_stream(spark, raw_dir, max_files_per_trigger).agg(*counts)
+    writer = agg.writeStream.outputMode("complete").foreachBatch(_replace(wh, "data_tests", failures_to_rows))
     _run(writer, "data_tests", wh, trigger, wait)
-    return spark.read.parquet(path)
+    return wh.read("data_tests")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from admart.plans import checks, marts
 from admart.sources.raw import RawSchemaError, read_raw, schema_report
-from admart.sources.tables import Warehouse, materialize, read_table
+from admart.sources.tables import Warehouse
 
 
 def _copy_feeds(spark, source, target, change=None):
@@ -48,10 +48,11 @@ def test_mistyped_column_fails_unless_it_widens(spark, sf001, warehouse):
 def test_partitioned_table_reads_back_in_declared_order(spark, warehouse):
     rows = [(dt.date(2024, 1, 1), "a", 1), (None, "b", 2)]
     df = spark.createDataFrame(rows, "date date, name string, n bigint")
-    back = materialize(df, f"{warehouse}/t", partition_by=("date",))
+    tables = Warehouse(spark, warehouse)
+    back = tables.write(df, "t", partition_by=("date",))
     assert back.columns == ["date", "name", "n"] and dict(back.dtypes)["date"] == "date"
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
-    assert read_table(spark, f"{warehouse}/t").count() == 2
+    assert tables.read("t").count() == 2
 
 
 def test_namespaces_keep_sources_apart(spark, warehouse):
