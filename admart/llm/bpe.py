@@ -188,3 +188,16 @@ def bpe_functions(spark: SparkSession, path: str | None = None) -> tuple[Callabl
 
     # Spark repeats a deterministic function wherever its result is used.
     return encode.asNondeterministic(), decode
+
+
+def round_trip_udf(spark: SparkSession, path: str | None = None) -> Callable[[Column], Column]:
+    """A function from a text to struct(ids binary, decoded string): its tokens, and the text that these give back."""
+    bound_batches(spark)
+    automaton = spark.sparkContext.broadcast(load_automaton(path))
+
+    @F.pandas_udf("ids binary, decoded string")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        ids = [automaton.value.encode(t or "") for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [automaton.value.decode(i) for i in ids]})
+
+    return round_trip.asNondeterministic()

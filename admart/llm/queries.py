@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm.bpe import bpe_functions
+from admart.llm.bpe import round_trip_udf
 from admart.llm.credentials import BASE_KINDS, find_secrets, of_kind
 from admart.llm.decontaminate import benchmark_matches, words_hit
 from admart.llm.language import language_udf, train_language_model
@@ -36,13 +36,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of its token ids and of the text decoded from them."""
-    encode, decode = bpe_functions(spark)
-    encoded = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    tokens = round_trip_udf(spark)("text").alias("found")
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokens).select("doc_id", "found.*")
     return encoded.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

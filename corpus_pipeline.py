@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.llm.bpe import bpe_functions
+from admart.llm.bpe import round_trip_udf
 from admart.llm.credentials import mask_secrets
 from admart.llm.decontaminate import benchmark_matches
 from admart.llm.language import UNDETERMINED, language_udf, train_language_model
 from admart.llm.queries import read_table
 from admart.llm.simhash import near_duplicates
-from admart.llm.storage import stored
+from admart.sources.tables import stored
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -57,12 +57,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, n_tokens, ids, decodes): token ids as packed 32-bit integers, and whether they decode to the text."""
-    encode, decode = bpe_functions(spark)
-    return docs.select("doc_id", "text", encode("text").alias("ids")).select(
+    tokens = round_trip_udf(spark)("text").alias("found")
+    return docs.select("doc_id", "text", tokens).select("doc_id", "text", "found.*").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         "ids",
-        (decode("ids") == F.coalesce("text", F.lit(""))).alias("decodes"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 
