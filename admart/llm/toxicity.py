@@ -16,7 +16,8 @@ from admart.sources.tables import stored
 TRAINING_ROWS = 6000
 VOCABULARY = 50_000
 MIN_DOCUMENTS = 3
-FOLDS = 3
+FOLDS = 2
+TRAINING_TASKS = 2  # the sample is small, and every step of a fit is a job of its own
 THRESHOLD = 0.4
 
 
@@ -76,7 +77,7 @@ def train_chain(
             raise
         return ToxicityChain(categories, [], [])
     steps = [tokens, counted]
-    rows = stored(_features(sample, steps).withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))))
+    rows = stored(_features(sample, steps).withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))).repartition(TRAINING_TASKS))
     models = []
     for i, category in enumerate(categories):
         models.append(_fit(rows, categories[:i], category))
@@ -88,7 +89,7 @@ def train_chain(
             together = parts[0]
             for part in parts[1:]:
                 together = together.unionByName(part)
-            rows = stored(together)
+            rows = stored(together.repartition(TRAINING_TASKS))
     return ToxicityChain(categories, steps, models)
 
 
@@ -103,7 +104,7 @@ def _assemble(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
 
 
 def _fit(rows: DataFrame, earlier: Sequence[str], category: str) -> LogisticRegressionModel:
-    model = LogisticRegression(labelCol=f"is_{category}", regParam=0.0003, elasticNetParam=1.0, standardization=False, maxIter=40)
+    model = LogisticRegression(labelCol=f"is_{category}", regParam=0.0005, elasticNetParam=1.0, standardization=False, maxIter=15)
     return model.fit(_assemble(rows, earlier))
 
 
