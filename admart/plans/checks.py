@@ -15,7 +15,7 @@ from admart.plans.marts import (
     LATEST_TIE_ORDER,
     STAGED_WITH_EXPORT_TIME_SQL,
     load_mart,
-    over_mart,
+    over_tables,
     staged_feeds,
 )
 from admart.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -99,7 +99,7 @@ def validate_raw_schemas(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # --- DuckDB statements of the same results --------------------------------
 
-CHECK_NOT_NULL_SQL = over_mart("""
+CHECK_NOT_NULL_SQL = over_tables("""
 SELECT date, source, campaign_id, campaign_name, ad_group_id, cost,
        concat_ws(',', CASE WHEN date IS NULL THEN 'date' END, CASE WHEN source IS NULL THEN 'source' END,
                  CASE WHEN campaign_id IS NULL THEN 'campaign_id' END, CASE WHEN cost IS NULL THEN 'cost' END)
@@ -108,7 +108,7 @@ FROM unified_model
 WHERE date IS NULL OR source IS NULL OR campaign_id IS NULL OR cost IS NULL
 """)
 
-CHECK_ACCEPTED_VALUES_SQL = over_mart("""
+CHECK_ACCEPTED_VALUES_SQL = over_tables("""
 SELECT source, COUNT(*) AS row_count FROM unified_model
 WHERE source IS NOT NULL AND source NOT IN ('facebook', 'google', 'tiktok')
 GROUP BY source
@@ -119,7 +119,7 @@ _MART_COLS = ("date, source, campaign_id, campaign_name, ad_group_id, ad_group_n
               "frequency, conversion_value, quality_score, search_impression_share, roas, video_watch_25, "
               "video_watch_50, video_watch_75, video_watch_100, likes, shares, comments, engagement_actions")
 
-CHECK_GRAIN_SQL = over_mart(f"""
+CHECK_GRAIN_SQL = over_tables(f"""
 SELECT date, source, campaign_id, ad_group_id, COUNT(*) AS row_count,
        COUNT(DISTINCT ({_MART_COLS})) AS versions
 FROM unified_model
@@ -133,12 +133,12 @@ def _platform_null_sql() -> str:
         owner_list = ", ".join(f"'{o}'" for o in owners)
         parts.append(f"SELECT date, source, campaign_id, ad_group_id, '{col}' AS column_name FROM unified_model "
                      f"WHERE source NOT IN ({owner_list}) AND {col} IS NOT NULL")
-    return over_mart(" UNION ALL ".join(parts))
+    return over_tables(" UNION ALL ".join(parts))
 
 
 CHECK_PLATFORM_NULLS_SQL = _platform_null_sql()
 
-CHECK_RANGES_SQL = over_mart("""
+CHECK_RANGES_SQL = over_tables("""
 SELECT date, source, campaign_id, ad_group_id, 'quality_score' AS column_name,
        CAST(quality_score AS DOUBLE) AS value
 FROM unified_model WHERE quality_score < 1 OR quality_score > 10
@@ -147,12 +147,12 @@ SELECT date, source, campaign_id, ad_group_id, 'search_impression_share', search
 FROM unified_model WHERE search_impression_share < 0 OR search_impression_share > 1
 """)
 
-CHECK_WATCH_FUNNEL_ORDER_SQL = over_mart(" UNION ALL ".join(
+CHECK_WATCH_FUNNEL_ORDER_SQL = over_tables(" UNION ALL ".join(
     f"SELECT date, campaign_id, ad_group_id, CAST({stage} AS INTEGER) AS stage, {later} AS watch_count, "
     f"{earlier} AS prior_count FROM unified_model WHERE source = 'tiktok' AND {later} > {earlier}"
     for stage, later, earlier in quality.FUNNEL))
 
-RUN_DATA_TESTS_SQL = over_mart("""
+RUN_DATA_TESTS_SQL = over_tables("""
 , counts AS (
   SELECT COUNT(*) FILTER (WHERE date IS NULL) AS d, COUNT(*) FILTER (WHERE source IS NULL) AS s,
          COUNT(*) FILTER (WHERE campaign_id IS NULL) AS c, COUNT(*) FILTER (WHERE cost IS NULL) AS k,
@@ -217,7 +217,7 @@ FROM ranked f JOIN ranked l
 WHERE f.up = 1 AND l.down = 1 AND f.versions >= 2
 """
 
-PLATFORM_DATE_GAPS_SQL = over_mart("""
+PLATFORM_DATE_GAPS_SQL = over_tables("""
 , spans AS (
   SELECT source, MIN(date) AS lo, MAX(date) AS hi FROM unified_model WHERE date IS NOT NULL GROUP BY source
 ), days AS (

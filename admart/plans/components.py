@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admart.operators.aggregate import REPORT_MEASURES, date_range, platform_daily, totals
 from admart.operators.trends import MOM, ROLLING, WOW, with_trends
-from admart.plans.marts import PLATFORM_DAILY_BODY_SQL, PLATFORM_SUMMARY_BODY_SQL, load_mart, over_mart
+from admart.plans.marts import load_mart, over_tables
 from admart.schemas import CAMPAIGN_KEY
 
 
@@ -78,29 +78,26 @@ _SUMS = ", ".join(
     f"CAST(SUM({src}) AS {'DOUBLE' if src in ('cost', 'conversion_value') else 'BIGINT'}) AS {{p}}{name}"
     for name, src in REPORT_MEASURES.items())
 
-CAMPAIGN_TOTALS_SQL = over_mart(
+CAMPAIGN_TOTALS_SQL = over_tables(
     f"SELECT source, campaign_id, campaign_name, {_SUMS.format(p='total_')} "
     "FROM unified_model GROUP BY source, campaign_id, campaign_name")
 
-CAMPAIGN_DATE_RANGE_SQL = over_mart(
+CAMPAIGN_DATE_RANGE_SQL = over_tables(
     "SELECT source, campaign_id, campaign_name, MIN(date) AS first_seen_date, MAX(date) AS last_seen_date "
     "FROM unified_model GROUP BY source, campaign_id, campaign_name")
 
-CAMPAIGN_ACTIVE_DAYS_SQL = over_mart(
+CAMPAIGN_ACTIVE_DAYS_SQL = over_tables(
     "SELECT source, campaign_id, campaign_name, COUNT(DISTINCT date) AS active_days "
     "FROM unified_model GROUP BY source, campaign_id, campaign_name")
 
-PLATFORM_DAILY_TOTALS_SQL = over_mart(
+PLATFORM_DAILY_TOTALS_SQL = over_tables(
     f"SELECT date, source, {_SUMS.format(p='')} FROM unified_model GROUP BY date, source")
 
 
 def _family_sql(columns: list[str]) -> str:
-    return over_mart(f", report AS ({PLATFORM_SUMMARY_BODY_SQL}) SELECT date, source, {', '.join(columns)} "
-                     "FROM report")
+    return f"SELECT date, source, {', '.join(columns)} FROM rpt_ads_platform_summary"
 
 
-PLATFORM_DAILY_KPIS_SQL = over_mart(PLATFORM_DAILY_BODY_SQL)
-
 ROLLING_7D_AVG_SQL = _family_sql([f"{c}_7d_avg" for c in ROLLING])
 WOW_PRIOR_SQL = _family_sql([f"{c}_wow_prior" for c in WOW])
 MOM_PRIOR_SQL = _family_sql([f"{c}_mom_prior" for c in MOM])

@@ -15,19 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admart.operators import aggregate, insights
 from admart.plans.marts import (
-    CAMPAIGN_SUMMARY_BODY_SQL,
-    PLATFORM_DAILY_BODY_SQL,
-    UNIFIED_MODEL_SQL,
     _ratio,
     load_campaign_summary,
     load_daily,
     load_mart,
     load_platform_summary,
-    over_campaign_summary,
-    over_daily,
-    over_mart,
-    over_platform_summary,
+    over_tables,
 )
+from admart.schemas import PLATFORM_DAILY_COLUMNS
 
 TOP_K = 10
 PERIOD_START = "2025-01-01"
@@ -238,7 +233,7 @@ _KEY_ORDER = "source ASC NULLS FIRST, campaign_id ASC NULLS FIRST, campaign_name
 
 
 def _top_sql(metric: str, direction: str, extra: str) -> str:
-    return over_campaign_summary(f"""
+    return over_tables(f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY {metric} {direction}, {_KEY_ORDER}) AS INTEGER) AS rank,
        source, campaign_id, campaign_name, {metric}, {extra}
 FROM rpt_ads_campaign_summary WHERE {metric} IS NOT NULL
@@ -250,7 +245,7 @@ TOP_CAMPAIGNS_BY_ROAS_SQL = _top_sql("roas", "DESC", "total_cost, total_conversi
 TOP_CAMPAIGNS_BY_CPA_SQL = _top_sql("cpa", "ASC", "total_cost, total_conversions")
 WORST_CAMPAIGNS_BY_CPA_SQL = _top_sql("cpa", "DESC", "total_cost, total_conversions")
 
-BUDGET_COMPARISON_SQL = over_campaign_summary(f"""
+BUDGET_COMPARISON_SQL = over_tables(f"""
 SELECT band, source, campaigns, total_cost, total_conversions, total_conversion_value,
        {_ratio('total_cost', 'total_conversions')} AS cpa,
        {_ratio('total_conversion_value', 'total_cost')} AS roas
@@ -263,24 +258,24 @@ FROM (
 ) banded
 """)
 
-SPEND_VS_CONVERSIONS_SQL = over_campaign_summary(f"""
+SPEND_VS_CONVERSIONS_SQL = over_tables(f"""
 SELECT source, campaign_id, campaign_name, total_cost, total_conversions,
        ROW_NUMBER() OVER (ORDER BY total_cost DESC NULLS LAST, {_KEY_ORDER}) AS rank
 FROM rpt_ads_campaign_summary
 """)
 
-EFFICIENCY_VS_SCALE_SQL = over_campaign_summary("""
+EFFICIENCY_VS_SCALE_SQL = over_tables("""
 SELECT source, campaign_id, campaign_name, cpa, total_conversions
 FROM rpt_ads_campaign_summary WHERE cpa IS NOT NULL
 """)
 
-WEAK_CALL_TO_ACTION_SQL = over_campaign_summary("""
+WEAK_CALL_TO_ACTION_SQL = over_tables("""
 SELECT source, campaign_id, campaign_name, video_completion_rate, conversion_rate
 FROM rpt_ads_campaign_summary
 WHERE source = 'tiktok' AND video_completion_rate >= 0.15 AND conversion_rate <= 0.071
 """)
 
-CAMPAIGN_NAME_CHANGES_SQL = over_mart("""
+CAMPAIGN_NAME_CHANGES_SQL = over_tables("""
 SELECT source, campaign_id, campaign_name, MIN(date) AS first_seen_date, MAX(date) AS last_seen_date,
        COUNT(*) AS row_count
 FROM unified_model u
@@ -290,7 +285,7 @@ WHERE campaign_id IS NOT NULL AND campaign_name IS NOT NULL
 GROUP BY source, campaign_id, campaign_name
 """)
 
-AD_GROUP_LIFETIME_SUMMARY_SQL = over_mart(f"""
+AD_GROUP_LIFETIME_SUMMARY_SQL = over_tables(f"""
 SELECT source, campaign_id, ad_group_id, first_seen_date, last_seen_date, active_days,
        impressions, clicks, cost, conversions,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'clicks')} AS cpc,
@@ -306,16 +301,11 @@ FROM (
 ) g
 """)
 
-CAMPAIGN_SUMMARY_IN_RANGE_SQL = f"""
-WITH unified_model AS (
-  SELECT * FROM ({UNIFIED_MODEL_SQL}) m WHERE date BETWEEN DATE '{PERIOD_START}' AND DATE '{PERIOD_END}'
-) {CAMPAIGN_SUMMARY_BODY_SQL}"""
-
-SPEND_TREND_SQL = over_daily("""
+SPEND_TREND_SQL = over_tables("""
 SELECT date, source, SUM(cost) AS cost FROM rpt_ads_daily WHERE date IS NOT NULL GROUP BY date, source
 """)
 
-CAMPAIGN_TREND_SQL = over_daily(f"""
+CAMPAIGN_TREND_SQL = over_tables(f"""
 SELECT date, impressions, clicks, cost, conversions,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'conversions')} AS cpa
 FROM (
@@ -334,7 +324,7 @@ def _funnel_sql(keys: str, where: str) -> str:
         parts.append(f"""
 SELECT {keys}, CAST({s} AS INTEGER) AS stage, w{s} AS viewers, video_views,
        {_ratio(f'w{s}', 'video_views')} AS watch_rate FROM agg""")
-    return over_daily(f""", agg AS (
+    return over_tables(f""", agg AS (
   SELECT {keys}, CAST(SUM(video_watch_25) AS BIGINT) AS w25, CAST(SUM(video_watch_50) AS BIGINT) AS w50,
          CAST(SUM(video_watch_75) AS BIGINT) AS w75, CAST(SUM(video_watch_100) AS BIGINT) AS w100,
          CAST(SUM(video_views) AS BIGINT) AS video_views
@@ -351,7 +341,7 @@ _FREQ_OBS = """
     AND ad_group_id IS NOT NULL AND frequency IS NOT NULL
   GROUP BY campaign_id, ad_group_id, date"""
 
-FREQUENCY_FATIGUE_SQL = over_daily(f""", obs AS ({_FREQ_OBS.format(src='rpt_ads_daily')}),
+FREQUENCY_FATIGUE_SQL = over_tables(f""", obs AS ({_FREQ_OBS.format(src='rpt_ads_daily')}),
 lagged AS (
   SELECT *, LAG(frequency, 1) OVER w AS p1, LAG(frequency, 2) OVER w AS p2 FROM obs
   WINDOW w AS (PARTITION BY campaign_id, ad_group_id ORDER BY date)
@@ -360,7 +350,7 @@ SELECT date, campaign_id, ad_group_id, frequency, p1 AS prior_frequency
 FROM lagged WHERE frequency > p1 AND p1 > p2
 """)
 
-FREQUENCY_RISE_STREAKS_SQL = over_mart(f""", obs AS ({_FREQ_OBS.format(src='unified_model')}),
+FREQUENCY_RISE_STREAKS_SQL = over_tables(f""", obs AS ({_FREQ_OBS.format(src='unified_model')}),
 marked AS (
   SELECT *, COALESCE(frequency > LAG(frequency) OVER (PARTITION BY campaign_id, ad_group_id ORDER BY date),
                      FALSE) AS rise
@@ -386,7 +376,7 @@ SELECT campaign_id, ad_group_id, CAST(total AS BIGINT) AS observations, CAST(ris
 FROM ranked WHERE k = 1
 """)
 
-AD_GROUP_DRILLDOWN_SQL = over_daily(f"""
+AD_GROUP_DRILLDOWN_SQL = over_tables(f"""
 SELECT ad_group_id, ad_group_name, impressions, clicks, cost, conversions,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'clicks')} AS cpc,
        {_ratio('cost', 'conversions')} AS cpa, {_ratio('conversions', 'clicks')} AS conversion_rate,
@@ -399,19 +389,19 @@ FROM (
 ) g
 """)
 
-SEARCH_SHARE_LIMITS_SQL = over_daily("""
+SEARCH_SHARE_LIMITS_SQL = over_tables("""
 SELECT date, campaign_id, ad_group_id, search_impression_share, quality_score,
        CASE WHEN quality_score < 6 THEN 'quality' WHEN quality_score >= 6 THEN 'budget' END AS cause
 FROM rpt_ads_daily
 WHERE source = 'google' AND search_impression_share IS NOT NULL AND search_impression_share < 0.5
 """)
 
-REACH_OVERLAP_SQL = over_daily(f"""
+REACH_OVERLAP_SQL = over_tables(f"""
 SELECT date, campaign_id, ad_group_id, impressions, reach, 1 - {_ratio('reach', 'impressions')} AS overlap
 FROM rpt_ads_daily WHERE source = 'facebook'
 """)
 
-HOOK_DROPOFF_SQL = over_daily(f"""
+HOOK_DROPOFF_SQL = over_tables(f"""
 SELECT campaign_id, campaign_name, watch_25, watch_50, dropoff,
        CASE WHEN dropoff IS NULL THEN NULL ELSE dropoff > 0.4 END AS flagged
 FROM (
@@ -424,7 +414,7 @@ FROM (
 ) d
 """)
 
-CAMPAIGN_DAILY_KPIS_SQL = over_daily(f"""
+CAMPAIGN_DAILY_KPIS_SQL = over_tables(f"""
 SELECT date, source, campaign_id, impressions, clicks, cost, conversions, conversion_value,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'clicks')} AS cpc,
        {_ratio('cost', 'conversions')} AS cpa, {_ratio('cost', 'impressions')} * 1000 AS cpm,
@@ -438,7 +428,7 @@ FROM (
 ) g
 """)
 
-BLENDED_DAILY_TOTALS_SQL = over_mart(f"""
+BLENDED_DAILY_TOTALS_SQL = over_tables(f"""
 SELECT date, impressions, clicks, cost, conversions,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'clicks')} AS cpc,
        {_ratio('cost', 'impressions')} * 1000 AS cpm, {_ratio('cost', 'conversions')} AS cpa,
@@ -450,12 +440,12 @@ FROM (
 ) g
 """)
 
-SPEND_SHARE_BY_PLATFORM_SQL = over_mart(f"""
+SPEND_SHARE_BY_PLATFORM_SQL = over_tables(f"""
 SELECT date, source, cost, {_ratio('cost', 'SUM(cost) OVER (PARTITION BY date)')} AS share
 FROM (SELECT date, source, SUM(cost) AS cost FROM unified_model WHERE date IS NOT NULL GROUP BY date, source) g
 """)
 
-PLATFORM_MONTHLY_TOTALS_SQL = over_mart(f"""
+PLATFORM_MONTHLY_TOTALS_SQL = over_tables(f"""
 SELECT month, source, active_days, impressions, clicks, cost, conversions, conversion_value,
        {_ratio('clicks', 'impressions')} AS ctr, {_ratio('cost', 'clicks')} AS cpc,
        {_ratio('cost', 'impressions')} * 1000 AS cpm, {_ratio('cost', 'conversions')} AS cpa,
@@ -470,7 +460,7 @@ FROM (
 ) g
 """)
 
-CAMPAIGN_WOW_CHANGES_SQL = over_mart(f""", d AS (
+CAMPAIGN_WOW_CHANGES_SQL = over_tables(f""", d AS (
   SELECT source, campaign_id, date, SUM(cost) AS cost, CAST(SUM(conversions) AS BIGINT) AS conversions
   FROM unified_model WHERE date IS NOT NULL AND campaign_id IS NOT NULL
   GROUP BY source, campaign_id, date
@@ -486,13 +476,13 @@ SELECT *, {_ratio('cost - cost_wow_prior', 'cost_wow_prior')} AS cost_wow_pct_ch
 FROM p
 """)
 
-CAMPAIGN_ID_COLLISIONS_SQL = over_mart("""
+CAMPAIGN_ID_COLLISIONS_SQL = over_tables("""
 SELECT campaign_id, string_agg(DISTINCT source, ',' ORDER BY source) AS sources, COUNT(*) AS row_count
 FROM unified_model WHERE campaign_id IS NOT NULL
 GROUP BY campaign_id HAVING COUNT(DISTINCT source) >= 2
 """)
 
-AD_GROUP_CAMPAIGN_CONFLICTS_SQL = over_mart("""
+AD_GROUP_CAMPAIGN_CONFLICTS_SQL = over_tables("""
 SELECT source, ad_group_id, COUNT(DISTINCT campaign_id) AS campaigns, COUNT(*) AS row_count
 FROM unified_model WHERE ad_group_id IS NOT NULL AND campaign_id IS NOT NULL
 GROUP BY source, ad_group_id HAVING COUNT(DISTINCT campaign_id) >= 2
@@ -501,24 +491,24 @@ GROUP BY source, ad_group_id HAVING COUNT(DISTINCT campaign_id) >= 2
 _KPI_CARD_COLS = ("date, source, cost, conversions, cpa, cost_wow_pct_change, conversions_wow_pct_change, "
                   "cpa_wow_pct_change, cost_mom_pct_change, cpa_mom_pct_change")
 
-KPI_CARDS_SQL = over_platform_summary(f"""
+KPI_CARDS_SQL = over_tables(f"""
 SELECT {_KPI_CARD_COLS} FROM rpt_ads_platform_summary
 WHERE date IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY source ORDER BY date DESC) = 1
 """)
 
-KPI_CARDS_AS_OF_SQL = over_platform_summary(f"""
+KPI_CARDS_AS_OF_SQL = over_tables(f"""
 SELECT {_KPI_CARD_COLS} FROM rpt_ads_platform_summary
 WHERE date IS NOT NULL AND date <= DATE '{KPI_AS_OF}'
 QUALIFY ROW_NUMBER() OVER (PARTITION BY source ORDER BY date DESC) = 1
 """)
 
-SPEND_PACING_SQL = over_platform_summary(f"""
+SPEND_PACING_SQL = over_tables(f"""
 SELECT date, source, cost, cost_7d_avg, {_ratio('cost', 'cost_7d_avg')} AS pacing
 FROM rpt_ads_platform_summary WHERE date IS NOT NULL
 """)
 
-CPA_TREND_SQL = over_platform_summary("""
+CPA_TREND_SQL = over_tables("""
 SELECT date,
        MAX(CASE WHEN source = 'facebook' THEN cpa END) AS facebook,
        MAX(CASE WHEN source = 'google' THEN cpa END) AS google,
@@ -526,7 +516,7 @@ SELECT date,
 FROM rpt_ads_platform_summary WHERE date IS NOT NULL GROUP BY date
 """)
 
-PLATFORM_COMPARISON_SQL = over_platform_summary(f"""
+PLATFORM_COMPARISON_SQL = over_tables(f"""
 SELECT source, cost, conversions, {_ratio('cost', 'conversions')} AS cpa
 FROM (
   SELECT source, SUM(cost) AS cost, CAST(SUM(conversions) AS BIGINT) AS conversions
@@ -538,7 +528,9 @@ FROM (
 _CAL_AVG = "CASE WHEN d.date IS NOT NULL THEN AVG({c}) OVER (PARTITION BY d.source ORDER BY d.date " \
            "RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) END"
 
-PLATFORM_SUMMARY_CALENDAR_SQL = over_mart(f""", daily AS ({PLATFORM_DAILY_BODY_SQL}),
+PLATFORM_SUMMARY_CALENDAR_SQL = over_tables(f""", daily AS (
+  SELECT {', '.join(PLATFORM_DAILY_COLUMNS)} FROM rpt_ads_platform_summary
+),
 trended AS (
   SELECT d.*,
          {_CAL_AVG.format(c='d.cost')} AS cost_7d_avg,

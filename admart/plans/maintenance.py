@@ -28,10 +28,8 @@ from admart.operators.trends import with_trends
 from admart.plans.marts import (
     LATEST_TIE_ORDER,
     STAGED_WITH_EXPORT_TIME_SQL,
-    UNIFIED_MODEL_SQL,
-    UNION_PLATFORMS_SQL,
     load_mart,
-    over_mart,
+    over_tables,
     staged_feeds,
 )
 from admart.schemas import (
@@ -214,7 +212,7 @@ def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, ware
 
 # --- DuckDB statements of the same results --------------------------------
 
-BACKFILL_MART_DATES_SQL = over_mart("SELECT * FROM unified_model WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'")
+BACKFILL_MART_DATES_SQL = over_tables("SELECT * FROM unified_model WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'")
 
 UPSERT_AD_GROUP_DAYS_SQL = f"""
 SELECT * EXCLUDE (_k) FROM (
@@ -224,11 +222,7 @@ SELECT * EXCLUDE (_k) FROM (
 ) ranked WHERE _k = 1
 """
 
-CURRENT_UNIFIED_MODEL_SQL = UNIFIED_MODEL_SQL.replace(
-    f"FROM ({UNION_PLATFORMS_SQL}) unioned",
-    f"FROM (SELECT * EXCLUDE (extracted_at) FROM ({UPSERT_AD_GROUP_DAYS_SQL}) latest) unioned")
-
-QUARANTINE_INVALID_ROWS_SQL = over_mart("""
+QUARANTINE_INVALID_ROWS_SQL = over_tables("""
 SELECT p.source,
        CAST(COUNT(u.source) FILTER (WHERE u.date IS NOT NULL AND u.campaign_id IS NOT NULL
                                      AND u.cost IS NOT NULL) AS BIGINT) AS valid_rows,
