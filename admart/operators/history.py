@@ -9,6 +9,7 @@ ad-group day.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +67,19 @@ def exact_duplicates(raw: DataFrame, table: str) -> DataFrame:
 def column_profile(raw: DataFrame, table: str) -> DataFrame:
     """Row count, NULL count and exact distinct count of every column, one row per column.
 
-    All counts come from one aggregation over the table.
+    Each column is counted by an aggregate of its own, which reads only that
+    column, so the table is read once in all and no row is copied.
     """
-    cols = raw.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = raw.agg(*aggs)
-    pairs = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr("_rows", f"stack({len(cols)}, {pairs}) AS (column_name, null_count, distinct_count)")
-    return long.select(F.lit(table).alias("table_name"), "column_name",
-                       F.col("_rows").cast("bigint").alias("row_count"),
-                       F.col("null_count").cast("bigint").alias("null_count"),
-                       F.col("distinct_count").cast("bigint").alias("distinct_count"))
+    counts = [
+        raw.agg(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_distinct(F.col(c)).alias("distinct_count"),
+        )
+        for c in raw.columns
+    ]
+    return reduce(DataFrame.union, counts).select(F.lit(table).alias("table_name"), "*")
 
 
 def declared_columns(table: str) -> list[str]:

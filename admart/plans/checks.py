@@ -19,7 +19,7 @@ from admart.plans.marts import (
     staged_feeds,
 )
 from admart.schemas import RAW_SCHEMAS, RAW_TABLES
-from admart.sources.raw import raw_path, read_raw, schema_report
+from admart.sources.raw import raw_path, schema_report
 
 
 def check_not_null(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -64,8 +64,8 @@ def raw_feed_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Raw rows delivered more than once with every column equal."""
-    dups = [history.exact_duplicates(read_raw(spark, t, raw_dir, keep_export_time=True), t)
+    """Raw rows delivered more than once with every stored column equal."""
+    dups = [history.exact_duplicates(spark.read.parquet(raw_path(raw_dir, t)), t)
             for t in RAW_TABLES.values()]
     return union_feeds(*dups)
 
