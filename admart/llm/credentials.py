@@ -19,10 +19,10 @@ PLACEHOLDER = "[SECRET]"
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-# A credential's name, a separator and its value, which may hold any signs but white space and quotes.
+# A credential's name, also as the end of a longer one, a separator and its value, which may hold any signs but white space and quotes.
 _CONTEXT = re.compile(
-    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|secret)[_-]?key)"""
-    r"""["']?\s?(?:[:=]|\sis\s)\s?["']?([^\s"']{6,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|(?:api|access|private|secret)[_-]?key)"""
+    r"""["']?\s*(?:[:=]|(?<=\s)is\s)\s*["']?([^\s"']{6,})""",
     re.I | re.A,
 )
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "auth", "key")
