@@ -11,7 +11,9 @@ RANGE_BYTES = 1 << 20
 FANOUT = 16
 
 
-def audit_replicas(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT) -> DataFrame:
+def audit_replicas(
+    records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: int = FANOUT, expected: DataFrame | None = None
+) -> DataFrame:
     """(archive, offset, replica, status, digest, expected) for every record that is not the same everywhere.
 
     ``records`` has one row for each record of each copy: ``archive``,
@@ -22,10 +24,16 @@ def audit_replicas(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: i
     are, so an intact archive costs one comparison and damage is traced to its
     records through a logarithmic number of levels.
 
-    ``expected`` is the digest that more than half of the archive's copies
-    have.  Against it, a copy's record is ``altered``, ``missing`` or
-    ``extra``; without such a majority, the record is ``disputed`` in all
-    copies.  An archive with a single copy has nothing to be compared with.
+    The argument ``expected`` names the copies that there should be, as
+    (archive, replica); by default, every replica has every archive.  A copy
+    without any record of an archive lacks all of them and has no say in what
+    they should be.  An archive that no replica has any more gives one
+    ``missing`` row for each copy, without an offset.
+
+    The column ``expected`` is the digest that more than half of the archive's
+    remaining copies have.  Against it, a copy's record is ``altered``, ``missing``
+    or ``extra``; without such a majority, the record is ``disputed`` in all
+    copies that have the archive.  With a single replica there is nothing to compare.
     Repeated rows count once, a NULL record is an empty one, and rows without
     an archive, replica or offset are left out.
     """
@@ -34,7 +42,12 @@ def audit_replicas(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: i
         .select("archive", "replica", "offset", F.sha2(F.coalesce("record", F.lit(b"")), 256).alias("digest"))
         .distinct()
     )
-    copies = stored(leaves.select("archive", "replica").distinct())
+    present = leaves.select("archive", "replica").distinct().withColumn("present", F.lit(True))
+    if expected is None:
+        wanted = present.select("archive").distinct().crossJoin(present.select("replica").distinct())
+    else:
+        wanted = expected.where("archive is not null and replica is not null").select("archive", "replica").distinct()
+    copies = stored(wanted.join(present, ["archive", "replica"], "full").withColumn("present", F.coalesce("present", F.lit(False))))
     expected_copies = copies.groupBy("archive").agg(F.count("*").alias("copies"))
     end = leaves.agg(F.max("offset")).first()[0] or 0
     levels = [stored(_hash_ranges(leaves, F.floor(F.col("offset") / range_bytes), "offset"))]
@@ -46,7 +59,11 @@ def audit_replicas(records: DataFrame, range_bytes: int = RANGE_BYTES, fanout: i
         inside = below.join(suspect.withColumnRenamed("node", "parent"), ["archive", "parent"], "left_semi")
         suspect = stored(_differing(inside, expected_copies))
     damaged = leaves.withColumn("node", F.floor(F.col("offset") / range_bytes)).join(suspect, ["archive", "node"], "left_semi")
-    return _name_damage(damaged, copies, expected_copies)
+    found = _name_damage(damaged, copies)
+    if expected is None:
+        return found
+    lost = copies.join(present.select("archive").distinct(), "archive", "left_anti")
+    return found.unionByName(lost.select("archive", "replica", F.lit("missing").alias("status")), allowMissingColumns=True)
 
 
 def _hash_ranges(parts: DataFrame, node: Column, order: str) -> DataFrame:
@@ -67,17 +84,18 @@ def _differing(nodes: DataFrame, expected_copies: DataFrame) -> DataFrame:
     return compared.join(expected_copies, "archive").where("found < copies or a <> b").select("archive", "node")
 
 
-def _name_damage(records: DataFrame, copies: DataFrame, expected_copies: DataFrame) -> DataFrame:
-    """Compare every copy's record at the suspect places with what most copies have there, a missing record included."""
+def _name_damage(records: DataFrame, copies: DataFrame) -> DataFrame:
+    """Compare every copy's record at the suspect places with what most copies of the archive have there, a missing record included."""
     place = ["archive", "offset"]
     everywhere = records.select(*place).distinct().join(copies, "archive").join(records.drop("node"), [*place, "replica"], "left")
-    votes = everywhere.groupBy(*place, "digest").agg(F.count("*").alias("votes"))
-    best = votes.groupBy(*place).agg(F.max(F.struct("votes", "digest")).alias("best"), F.count("*").alias("versions"))
-    judged = everywhere.join(best.where("versions > 1"), place).join(expected_copies, "archive")
-    agreed = 2 * F.col("best.votes") > F.col("copies")
+    votes = everywhere.where("present").groupBy(*place, "digest").agg(F.count("*").alias("votes"))
+    best = votes.groupBy(*place).agg(F.max(F.struct("votes", "digest")).alias("best"), F.sum("votes").alias("voters"))
+    judged = everywhere.join(best, place)
+    agreed = 2 * F.col("best.votes") > F.col("voters")
     expected = F.when(agreed, F.col("best.digest"))
     status = (
-        F.when(~agreed, "disputed")
+        F.when(~F.col("present"), "missing")
+        .when(~agreed, "disputed")
         .when(F.col("digest").isNull(), "missing")
         .when(expected.isNull(), "extra")
         .otherwise("altered")
