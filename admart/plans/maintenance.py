@@ -1,8 +1,8 @@
 """Keeping published tables current without full rebuilds.
 
-* ``upsert_ad_group_days`` merges the exports since its last run into a table
-  holding the latest export of each ad-group day; only the report months that
-  these touch are read and replaced.
+* ``upsert_ad_group_days`` merges the export files that it has not merged yet,
+  in whatever order they arrive, into a table holding the latest export of each
+  ad-group day; only the report months that these touch are read and replaced.
 * ``incremental_mart_refresh`` appends the rows exported since the previous
   run.  Rows and the new load mark are published in one step, so a run that
   stops halfway has loaded nothing and its rows come with the next one.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums, totals
-from admart.operators.conform import with_row_metrics
+from admart.operators.conform import stage_all, with_row_metrics
 from admart.operators.history import latest_versions
 from admart.operators.quality import failed_tests, is_valid
 from admart.operators.trends import with_trends
@@ -39,6 +39,7 @@ from admart.schemas import (
     PLATFORMS,
     STAGING_COLUMNS,
 )
+from admart.sources.raw import read_new_files
 from admart.sources.tables import Version, Warehouse
 
 
@@ -105,13 +106,15 @@ def upsert_ad_group_days(spark: SparkSession, raw_dir: str, warehouse: str | Non
                          incoming: DataFrame | None = None) -> DataFrame:
     """Merge raw exports into ``ad_group_days``: one row per ad-group day, latest export winning.
 
-    ``incoming`` defaults to the raw rows exported since the last such run.
+    ``incoming`` defaults to the rows of all raw files that are new or changed
+    since they were merged; the table's marks hold the files merged so far.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("current")
     if incoming is not None:
         return merge_latest(incoming, wh, "ad_group_days")
-    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "ad_group_days")
-    return merge_latest(rows, wh, "ad_group_days", marks)
+    version = wh.version("ad_group_days")
+    feeds, files = read_new_files(spark, raw_dir, version.marks if version else {})
+    return merge_latest(stage_all(feeds, True), wh, "ad_group_days", files)
 
 
 def current_unified_model(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -79,7 +79,11 @@ def read_raw(
     ``tiktok_ads``).  Extra columns are dropped; ``extracted_at`` is kept when
     ``keep_export_time`` is set, for jobs that order exports in time.
     """
-    df = _load(spark, table, raw_dir, catalog_table)
+    return _declared(_load(spark, table, raw_dir, catalog_table), table, keep_export_time)
+
+
+def _declared(df: DataFrame, table: str, keep_export_time: bool) -> DataFrame:
+    """A raw export's declared columns in their declared types."""
     stored = {f.name: f.dataType for f in df.schema.fields}
     _check(table, df.schema)
     cols = [F.col(f.name) if stored[f.name] == f.dataType
@@ -102,6 +106,26 @@ def read_raw_feeds(
     }
 
 
+def read_new_files(spark: SparkSession, raw_dir: str, known: dict[str, int]) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The raw exports, with export times, from files that are not ``known``, and these files.
+
+    Files are known by path and modification time (microseconds since 1970),
+    so one that was replaced is new again.  They are listed once, and what
+    arrives later is in neither result.
+    """
+    feeds, files = {}, {}
+    path, changed = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+    for platform, table in RAW_TABLES.items():
+        df = _load(spark, table, raw_dir, None)
+        listed = {r[0]: r[1] for r in df.select(path, changed).distinct().collect()}
+        new = {file: time for file, time in listed.items() if known.get(file) != time}
+        if len(new) < len(listed):
+            df = df.where(path.isin(*new))
+        feeds[platform] = _declared(df, table, True)
+        files |= new
+    return feeds, files
+
+
 def schema_report(spark: SparkSession, table: str, found: T.StructType) -> DataFrame:
     """Compare a stored schema with the declared one, one row per column.
 

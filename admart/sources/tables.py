@@ -33,7 +33,7 @@ class Version:
     """The folders a table consists of, by run, and how far its sources are loaded.
 
     ``runs`` maps a run's folder to its partition folders in use, or to None
-    where the run is not partitioned.  ``marks`` holds one number per source.
+    where the run is not partitioned.  ``marks`` holds one number per source or source file.
     """
 
     runs: dict[str, list[str] | None] = field(default_factory=dict)
