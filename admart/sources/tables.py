@@ -19,6 +19,7 @@ import json
 import re
 import time
 import uuid
+import weakref
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+_stored_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 @dataclass
@@ -164,13 +166,23 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
     Cuts the lineage, so that later steps neither repeat the work nor depend
-    on executors that may be lost.  The folder has a new name on every call.
+    on executors that may be lost.  The folder has a new name on every call;
+    ``discard`` removes it once nothing reads the result any more.
     """
     spark = df.sparkSession
     fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     path = f"{checkpoint_dir(spark, fallback).rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
+    _stored_at[result] = path
+    return result
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the folder that ``stored`` wrote for this very DataFrame; what was derived from it cannot be read afterwards."""
+    path = _stored_at.pop(df)
+    fs, folder = _file_system(df.sparkSession, path)
+    fs.delete(folder, True)
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str) -> str:
