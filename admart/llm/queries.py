@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.llm.bpe import round_trip_udf
 from admart.llm.credentials import BASE_KINDS, find_secrets, of_kind
 from admart.llm.decontaminate import benchmark_matches, words_hit
+from admart.llm.divergence import source_divergences
 from admart.llm.language import language_udf, train_language_model
+from admart.llm.nearest import highest_products
 from admart.llm.passages import repeated_passages
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
 from admart.llm.toxicity import train_chain
 from admart.llm.url_templates import UrlRule, judge_urls
+from admart.llm.vector_codes import compress_vectors
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -107,3 +112,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     return train_chain(docs, labels, ["low_quality", "toxic"]).predict(docs).drop("low_quality")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of its language's other sources, and the words that it overuses."""
+    return source_divergences(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return highest_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code in hexadecimal with its error, its label's error, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, folder, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
