@@ -14,10 +14,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from admart.plans import checks, components, dashboard, maintenance, marts
+from admart.plans import checks, components, dashboard, maintenance, marts, planning, publish
 from admart.streaming import jobs as streaming
 
-MODULES = (marts, checks, components, dashboard, maintenance, streaming)
+MODULES = (marts, checks, components, dashboard, maintenance, planning, publish, streaming)
 
 
 def available_jobs() -> dict[str, object]:

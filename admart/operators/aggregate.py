@@ -77,14 +77,18 @@ def campaign_summary(mart: DataFrame) -> DataFrame:
     group.  Reach is summed across ad groups and days and therefore counts a
     person once per ad-group day: an upper bound on unique reach.
     """
-    agg = mart.groupBy(*CAMPAIGN_KEY).agg(*date_range(), *sums(REPORT_MEASURES, "total_"))
+    return campaign_kpis(mart.groupBy(*CAMPAIGN_KEY).agg(*date_range(), *sums(REPORT_MEASURES, "total_")))
+
+
+def campaign_kpis(campaign_totals: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """The campaign report's columns, after those in ``first``, from lifetime sums and active days."""
     derived = core_kpis("total_")
     derived.update(
         roas=M.roas("total_conversion_value", "total_cost"),
         video_completion_rate=M.video_completion_rate("total_video_completions", "total_video_views"),
         avg_daily_spend=M.avg_daily_spend("total_cost", "active_days"),
     )
-    return _project(agg, CAMPAIGN_SUMMARY_COLUMNS, derived)
+    return _project(campaign_totals, [*first, *CAMPAIGN_SUMMARY_COLUMNS], derived)
 
 
 def platform_kpis(daily_totals: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.functions import utc_date
+from admart.functions import safe_divide, utc_date
 from admart.schemas import EXPORT_TIME, GRAIN, RAW_SCHEMAS
 
 AD_GROUP_ID = {"facebook_ads": "ad_set_id", "google_ads": "ad_group_id", "tiktok_ads": "adgroup_id"}
@@ -42,6 +42,50 @@ def late_arrivals(staged: DataFrame) -> DataFrame:
     return rows.groupBy("source", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def conversion_maturity(staged: DataFrame) -> DataFrame:
+    """Per platform, the share of its final conversions that was known at each age (days from report day to UTC export date).
+
+    Of an ad-group day's exports of one age, the latest counts.  It replaces
+    that of the age before, so every ad-group day adds what changed to the age
+    at which it changed, and the platform's known conversions are the running
+    sum over ages: ages are never joined to ad-group days.  Ages can be
+    negative, and shares can exceed 1 where conversions were corrected later.
+    """
+    aged = staged.where(F.col("date").isNotNull()).withColumn("age_days", F.datediff(utc_date(EXPORT_TIME), "date"))
+    versions = latest_versions(aged, [*GRAIN, "age_days"])
+    known = F.coalesce("conversions", F.lit(0))
+    before = F.lag(known, 1, 0).over(Window.partitionBy(*GRAIN).orderBy("age_days"))
+    changes = versions.select("source", "age_days", (known - before).alias("change"))
+    by_age = changes.groupBy("source", "age_days").agg(F.sum("change").alias("change"))
+    ages = Window.partitionBy("source")
+    until = F.sum("change").over(ages.orderBy("age_days"))
+    final = F.sum("change").over(ages)
+    return by_age.select("source", "age_days", until.alias("known_conversions"), final.alias("final_conversions"),
+                         safe_divide(until, final).alias("share_known"))
+
+
+def month_close_changes(staged: DataFrame) -> DataFrame:
+    """Each campaign's monthly spend, conversions and revenue as known when the month closed and as reported now.
+
+    A month closes at the end of the next month's first day (UTC).  One
+    aggregation picks both the latest export of every ad-group day and the
+    latest before the close, a second adds them up.  An ad-group day that was
+    first exported after the close is late; one exported again is restated.
+    """
+    rows = staged.where(F.col("date").isNotNull() & F.col("campaign_id").isNotNull())
+    measures = ["cost", "conversions", "conversion_value"]
+    version = F.struct(EXPORT_TIME, *(c for c in staged.columns if c not in GRAIN and c != EXPORT_TIME))
+    month = F.trunc("date", "month")
+    in_time = utc_date(EXPORT_TIME) <= F.add_months(month, 1)
+    days = rows.groupBy(*GRAIN).agg(F.max(version).alias("now"), F.max(F.when(in_time, version)).alias("closed"))
+    late = F.col("closed").isNull()
+    restated = F.col(f"now.{EXPORT_TIME}") > F.col(f"closed.{EXPORT_TIME}")
+    sums = {f"{prefix}{m}": F.sum(f"{side}.{m}") for m in measures for prefix, side in (("closed_", "closed"), ("", "now"))}
+    return days.groupBy("source", "campaign_id", month.alias("month")).agg(
+        *(total.alias(name) for name, total in sums.items()),
+        F.count_if(late).alias("late_ad_group_days"), F.count_if(restated).alias("restated_ad_group_days"))
+
+
 def restated_rows(staged: DataFrame, keys: Sequence[str] = GRAIN) -> DataFrame:
     """Ad-group days exported at two or more distinct times, with first and last conversions."""
     per_export = staged.groupBy(*keys, EXPORT_TIME).agg(F.max("conversions").alias("conversions"))

@@ -163,6 +163,13 @@ def frequency_rise_streaks(mart: DataFrame) -> DataFrame:
                        F.when(longest > 0, F.col("best.end")).alias("ends_on"))
 
 
+def frequency_trend(daily: DataFrame, observations: int = 7) -> DataFrame:
+    """Daily frequency of every Facebook ad group with its mean over the last ``observations`` observed days."""
+    recent = Window.partitionBy("campaign_id", "ad_group_id").orderBy("date").rowsBetween(1 - observations, 0)
+    mean = F.avg("frequency").over(recent).alias(f"frequency_{observations}obs_avg")
+    return frequency_observations(daily).select("campaign_id", "ad_group_id", "date", "frequency", mean)
+
+
 def ad_group_drilldown(daily: DataFrame, source: str, campaign_id: str) -> DataFrame:
     """Totals and KPIs for each (ad_group_id, ad_group_name) of one campaign."""
     rows = daily.where((F.col("source") == source) & (F.col("campaign_id") == campaign_id))

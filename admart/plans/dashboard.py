@@ -122,6 +122,11 @@ def frequency_fatigue(spark: SparkSession, raw_dir: str, rises: int = 2) -> Data
     return insights.frequency_fatigue(load_daily(spark, raw_dir), rises)
 
 
+def ad_group_frequency_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily frequency per Facebook ad group with its mean over seven observations."""
+    return insights.frequency_trend(load_daily(spark, raw_dir))
+
+
 def frequency_rise_streaks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Longest run of frequency rises per Facebook ad group."""
     return insights.frequency_rise_streaks(load_mart(spark, raw_dir))

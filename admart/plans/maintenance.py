@@ -2,7 +2,7 @@
 
 * ``upsert_ad_group_days`` merges the export files that it has not merged yet,
   in whatever order they arrive, into a table holding the latest export of each
-  ad-group day; only the report months that these touch are read and replaced.
+  ad-group day; only the platforms' report months that these touch are read and replaced.
 * ``incremental_mart_refresh`` appends the rows exported since the previous
   run.  Rows and the new load mark are published in one step, so a run that
   stops halfway has loaded nothing and its rows come with the next one.
@@ -15,15 +15,20 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums, totals
-from admart.operators.conform import stage_all, with_row_metrics
+from admart.functions import utc_date
+from admart.operators.aggregate import REPORT_MEASURES, campaign_summary, platform_kpis, sums, totals
+from admart.operators.conform import SPECS, conform, stage_all, union_feeds, with_row_metrics
 from admart.operators.history import latest_versions
 from admart.operators.quality import failed_tests, is_valid
+from admart.operators.sketches import daily_sketches, merge_sketches, stats_by_range
 from admart.operators.trends import with_trends
 from admart.plans.marts import (
     LATEST_TIE_ORDER,
@@ -39,8 +44,8 @@ from admart.schemas import (
     PLATFORMS,
     STAGING_COLUMNS,
 )
-from admart.sources.raw import read_new_files
-from admart.sources.tables import Version, Warehouse
+from admart.sources.raw import read_new_files, read_raw_feeds
+from admart.sources.tables import Warehouse
 
 
 # --- date-partitioned mart ------------------------------------------------
@@ -76,30 +81,50 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
 
 # --- latest export per ad-group day ---------------------------------------
 
-MERGE_PARTITION = "report_month"
+MERGE_PARTITION = "platform_month"
 
 
-def merge_latest(incoming: DataFrame, wh: Warehouse, name: str, marks: dict[str, int] | None = None) -> DataFrame:
+def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[DataFrame], DataFrame],
+               files: DataFrame | None = None, marks: tuple[dict[str, int], dict[str, int]] | None = None) -> bool:
+    """Replace the stored rows of the platforms and report months in ``incoming`` by ``merge`` of them and the new rows.
+
+    Exports restate and deliver late within weeks, so a merge reads and
+    writes the last few months.  Several merges may run at once.  One that finds
+    a partition changed since it was read merges again with the newer rows;
+    those of other platforms and months are not in its way.
+
+    ``files`` (path, changed) are noted as merged in the same step.  ``marks``
+    are the load marks that ``incoming`` was chosen by and the new ones: if
+    another run has moved them, nothing is merged and the result is False.
+    """
+    partition = F.concat_ws("_", "source", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
+    schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
+    # Months since the first report: bounded by the calendar, whatever the number of rows.
+    touched = {r[0] for r in incoming.select(partition).distinct().collect()}
+    if not touched and wh.exists(name) and (files is None or files.isEmpty()):
+        return True
+    noted = [wh.write_run(files, name)] if files is not None else []
+    while True:
+        _, before = wh.latest(name)
+        if marks is not None and before.marks != marks[0]:
+            return False
+        stored = wh.read(name, schema=schema, version=before).where(F.col(MERGE_PARTITION).isin(*touched))
+        merged = merge(stored.select(*incoming.columns).unionByName(incoming)).withColumn(MERGE_PARTITION, partition)
+        if wh.replace_partitions(merged.hint("rebalance", MERGE_PARTITION), name, MERGE_PARTITION, touched.__contains__,
+                                 before, noted, marks and marks[1]):
+            wh.pack(name)
+            return True
+
+
+def merge_latest(incoming: DataFrame, wh: Warehouse, name: str, files: DataFrame | None = None) -> DataFrame:
     """Merge conformed rows with ``extracted_at`` into the table keeping each key's latest export.
 
-    The table is partitioned by report month (exports restate and deliver
-    late within weeks, so a merge touches the last few months).  Only the
-    stored months that the incoming rows touch are read and replaced; the
-    latest version per (date, source, campaign_id, ad_group_id) is kept.
-    Merging the same rows again leaves the table unchanged.
+    Keys are (date, source, campaign_id, ad_group_id).  Merging the same rows
+    again leaves the table unchanged.
     """
-    columns = incoming.columns
-    month = F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none"))
+    merge_rows(incoming, wh, name, latest_versions, files)
     schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
-    rows, touched = incoming, set()
-    if wh.exists(name):
-        # Months since the first report: bounded by the calendar, whatever the number of rows.
-        touched = {r[0] for r in incoming.select(month).distinct().collect()}
-        before = wh.read(name, schema=schema).where(F.col(MERGE_PARTITION).isin(*touched))
-        rows = before.select(*columns).unionByName(incoming) if touched else incoming
-    latest = latest_versions(rows).withColumn(MERGE_PARTITION, month)
-    wh.replace_partitions(latest, name, MERGE_PARTITION, lambda value: value in touched, marks)
-    return wh.read(name, columns, schema=schema)
+    return wh.read(name, incoming.columns, schema=schema)
 
 
 def upsert_ad_group_days(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -107,13 +132,12 @@ def upsert_ad_group_days(spark: SparkSession, raw_dir: str, warehouse: str | Non
     """Merge raw exports into ``ad_group_days``: one row per ad-group day, latest export winning.
 
     ``incoming`` defaults to the rows of all raw files that are new or changed
-    since they were merged; the table's marks hold the files merged so far.
+    since they were merged; the files merged so far are listed with the table.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("current")
     if incoming is not None:
         return merge_latest(incoming, wh, "ad_group_days")
-    version = wh.version("ad_group_days")
-    feeds, files = read_new_files(spark, raw_dir, version.marks if version else {})
+    feeds, files = read_new_files(spark, raw_dir, wh.inputs("ad_group_days"))
     return merge_latest(stage_all(feeds, True), wh, "ad_group_days", files)
 
 
@@ -124,6 +148,50 @@ def current_unified_model(spark: SparkSession, raw_dir: str, warehouse: str | No
     return wh.write(with_row_metrics(current.select(*STAGING_COLUMNS)), "unified_model")
 
 
+def current_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The campaign lifetime report over the latest export of each ad-group day, written as ``rpt_ads_campaign_summary``.
+
+    Restated and repeated exports count once, so its totals are what the
+    platforms report now.
+    """
+    wh = Warehouse.for_source(spark, raw_dir, warehouse).child("current")
+    current = upsert_ad_group_days(spark, raw_dir, warehouse)
+    return wh.write(campaign_summary(with_row_metrics(current.select(*STAGING_COLUMNS))), "rpt_ads_campaign_summary")
+
+
+def versioned_mart_store(spark: SparkSession, raw_dir: str, warehouse: str | None = None, keep: int = 4) -> DataFrame:
+    """Load the exports quarter by quarter into one store, and sum up the last ``keep`` versions as they are read back.
+
+    The platforms' exports of a quarter (by export time, UTC) are merged side by
+    side by three writers.  The state after them is named after the quarter's
+    first day, and that is what readers see.  Then files that no kept version
+    needs are deleted.  Quarters before the last one loaded are closed; the
+    last is merged again, which changes nothing unless it has new rows.
+    """
+    wh = Warehouse.for_source(spark, raw_dir, warehouse).child("versioned")
+    name = "ad_group_days"
+    feeds = [conform(df, SPECS[tag], True) for tag, df in read_raw_feeds(spark, raw_dir, True).items()]
+    quarter = F.trunc(utc_date(EXPORT_TIME), "quarter")
+    starts = sorted(r[0] for r in union_feeds(*(df.select(quarter.alias("quarter")) for df in feeds)).distinct().collect())
+    _, latest = wh.latest(name)
+    with ThreadPoolExecutor(len(feeds)) as writers:
+        for start in starts:
+            if latest.tags and start.isoformat() < max(latest.tags):
+                continue
+            end = (start + dt.timedelta(days=100)).replace(day=1)
+            since, until = (F.timestamp_seconds(F.lit((day - dt.date(1970, 1, 1)).days * 86400)) for day in (start, end))
+            exported = (F.col(EXPORT_TIME) >= since) & (F.col(EXPORT_TIME) < until)
+            list(writers.map(lambda df: merge_latest(df.where(exported), wh, name), feeds))
+            wh.tag(name, start.isoformat())
+    wh.expire(name, keep)
+    _, latest = wh.latest(name)
+    schema = T.StructType([*feeds[0].schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
+    return union_feeds(*(
+        wh.read(name, schema=schema, tag=tag).groupBy(F.lit(tag).cast("date").alias("version"), "source").agg(
+            F.count(F.lit(1)).alias("ad_group_days"), *sums(["cost", "conversions"]), F.max(EXPORT_TIME).alias("last_export"))
+        for tag in latest.tags))
+
+
 # --- quarantine -----------------------------------------------------------
 
 def quarantine_invalid_rows(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -153,15 +221,13 @@ def validated_tables(spark: SparkSession, raw_dir: str, warehouse: str | None =
 
 # --- incremental loads ----------------------------------------------------
 
-def _new_rows(rows: DataFrame, wh: Warehouse, name: str, cutoff: dt.datetime | str | None = None) -> tuple[DataFrame, dict[str, int]]:
-    """The rows exported after the table's load marks, and the marks that hold once they are loaded.
+def _new_rows(rows: DataFrame, marks: dict[str, int], cutoff: dt.datetime | str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """The rows exported after the load marks, and the marks that hold once they are loaded.
 
     A mark is the greatest export time loaded of a platform, in microseconds
     since 1970, so no time zone of any process takes part.  New marks are read
     before the rows, and bound them: what arrives meanwhile is left to the next run.
     """
-    version = wh.version(name)
-    marks = version.marks if version else {}
     new = F.lit(False)
     for platform in PLATFORMS:
         after = F.col(EXPORT_TIME) > F.timestamp_micros(F.lit(marks[platform])) if platform in marks else F.lit(True)
@@ -176,12 +242,25 @@ def _new_rows(rows: DataFrame, wh: Warehouse, name: str, cutoff: dt.datetime | s
     return found.where(until), marks | last
 
 
-def _append(rows: DataFrame, wh: Warehouse, name: str, marks: dict[str, int]) -> DataFrame:
-    """Add rows and their load marks to a table in one step: a run that stops before it has loaded nothing."""
-    before = wh.version(name) or Version()
-    run = wh.write_run(rows, name)
-    wh.publish(name, Version(before.runs | {run: None}, marks))
-    return wh.read(name, schema=rows.schema)
+def _append_new(spark: SparkSession, raw_dir: str, wh: Warehouse, name: str, cutoff: dt.datetime | str | None,
+                shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``shape`` of the rows exported since the table's load marks, and the new marks, in one step.
+
+    A run that stops before that step has loaded nothing.  One that another
+    run overtakes drops its rows and loads what is still new.
+    """
+    while True:
+        number, before = wh.latest(name)
+        rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), before.marks, cutoff)
+        added = shape(rows)
+        if number and marks == before.marks:
+            break
+        run = wh.write_run(added, name)
+        if wh.publish(name, replace(before, runs=before.runs | {run: None}, marks=marks), number):
+            break
+        wh.drop_run(name, run)
+    wh.pack(name)
+    return wh.read(name, schema=added.schema)
 
 
 def incremental_mart_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -191,8 +270,7 @@ def incremental_mart_refresh(spark: SparkSession, raw_dir: str, warehouse: str |
     ``cutoff=None`` takes everything exported so far.  Returns the stored mart.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("incremental")
-    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "unified_model", cutoff)
-    return _append(with_row_metrics(rows), wh, "unified_model", marks).select(*MART_COLUMNS)
+    return _append_new(spark, raw_dir, wh, "unified_model", cutoff, with_row_metrics).select(*MART_COLUMNS)
 
 
 def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -205,14 +283,30 @@ def incremental_platform_summary_refresh(spark: SparkSession, raw_dir: str, ware
     rows after it, and the raw history is never rescanned.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("incremental")
-    rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), wh, "platform_daily_sums", cutoff)
-    added = with_row_metrics(rows).groupBy("date", "source").agg(*sums(REPORT_MEASURES))
-    parts = _append(added, wh, "platform_daily_sums", marks)
+    parts = _append_new(spark, raw_dir, wh, "platform_daily_sums", cutoff,
+                        lambda rows: with_row_metrics(rows).groupBy("date", "source").agg(*sums(REPORT_MEASURES)))
     daily = totals(parts, ["date", "source"], {m: m for m in REPORT_MEASURES})
     report = with_trends(platform_kpis(daily), ["source"]).select(*PLATFORM_SUMMARY_COLUMNS)
     return wh.write(report, "rpt_ads_platform_summary")
 
 
+def ad_group_stats_by_range(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Distinct ad groups and CPA quantiles per platform over 7 and 30 days, from one stored summary for each platform day.
+
+    Rows exported since the last run are summarised and merged into the
+    summaries of their own days; ranges are answered from the summaries alone.
+    """
+    wh = Warehouse.for_source(spark, raw_dir, warehouse).child("incremental")
+    name, merged = "ad_group_sketches", False
+    while not merged:
+        _, before = wh.latest(name)
+        rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), before.marks)
+        added = daily_sketches(with_row_metrics(rows))
+        merged = (marks == before.marks and wh.exists(name)) or merge_rows(added, wh, name, merge_sketches, marks=(before.marks, marks))
+    schema = T.StructType([*added.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
+    return stats_by_range(wh.read(name, added.columns, schema=schema))
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 BACKFILL_MART_DATES_SQL = over_tables("SELECT * FROM unified_model WHERE date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31'")

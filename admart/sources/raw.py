@@ -9,6 +9,8 @@ producing NULLs.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,24 +108,27 @@ def read_raw_feeds(
     }
 
 
-def read_new_files(spark: SparkSession, raw_dir: str, known: dict[str, int]) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The raw exports, with export times, from files that are not ``known``, and these files.
+def read_new_files(spark: SparkSession, raw_dir: str, known: DataFrame | None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The raw exports, with export times, from files that are not in ``known``, and a table of these files.
 
-    Files are known by path and modification time (microseconds since 1970),
-    so one that was replaced is new again.  They are listed once, and what
-    arrives later is in neither result.
+    A file is its path and modification time (microseconds since 1970), so one
+    that was replaced is new again.  Files are listed once, and what arrives
+    later is in neither result.  The known ones are ruled out by an anti-join;
+    only the names of new files come to the driver, to be read by path.
     """
-    feeds, files = {}, {}
-    path, changed = F.col("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+    feeds, files = {}, []
     for platform, table in RAW_TABLES.items():
         df = _load(spark, table, raw_dir, None)
-        listed = {r[0]: r[1] for r in df.select(path, changed).distinct().collect()}
-        new = {file: time for file, time in listed.items() if known.get(file) != time}
-        if len(new) < len(listed):
-            df = df.where(path.isin(*new))
+        new = df.select(
+            F.col("_metadata.file_path").alias("path"), F.unix_micros("_metadata.file_modification_time").alias("changed")
+        ).distinct()
+        if known is not None:
+            found = new.join(known, ["path", "changed"], "left_anti").collect()
+            df = spark.read.schema(df.schema).parquet(*(unquote(r.path) for r in found)) if found else df.where(F.lit(False))
+            new = spark.createDataFrame(found, new.schema)
         feeds[platform] = _declared(df, table, True)
-        files |= new
-    return feeds, files
+        files.append(new)
+    return feeds, files[0].union(files[1]).union(files[2])
 
 
 def schema_report(spark: SparkSession, table: str, found: T.StructType) -> DataFrame:

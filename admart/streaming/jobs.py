@@ -5,11 +5,10 @@ files named after its table (``facebook_ads*.parquet`` and so on).  Each
 table is read as a file stream with its declared schema, conformed exactly as
 in the batch mart, and stacked.  Sinks keep a checkpoint of the consumed
 files, so a restarted query resumes where it stopped: the Parquet sink
-commits each micro-batch once, and the aggregate sinks rewrite their table
+commits each micro-batch once, the campaign tables note the last batch they
+hold, and the other sinks rewrite their small table (platform days, or one row)
 from the checkpointed state of the aggregation.  No watermark is set, so rows
-of any lateness still update their day; the aggregation state is bounded by
-the number of groups (platform days, campaigns, or one row), not by the
-number of rows.
+of any lateness still update their day.
 
 By default a run processes everything available and stops
 (``trigger(availableNow=True)``); pass ``trigger={"processingTime": "5 minutes"}``
@@ -18,18 +17,21 @@ and ``wait=False`` to keep it running.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from admart import functions as M
 from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums
+from admart.operators.changes import campaign_changes, changed_reports
 from admart.operators.conform import SPECS, conform, union_feeds, with_row_metrics
+from admart.operators.history import latest_versions
 from admart.operators.quality import NOT_NULL_COLUMNS, failures_to_rows
-from admart.schemas import CAMPAIGN_KEY, CAMPAIGN_SUMMARY_COLUMNS, EXPORT_TIME, MART_COLUMNS, PLATFORMS, RAW_TABLES
+from admart.schemas import CAMPAIGN_KEY, EXPORT_TIME, MART_COLUMNS, PLATFORMS, RAW_TABLES
 from admart.sources.raw import RAW_SCHEMAS, check_schema, raw_path
-from admart.sources.tables import Warehouse
+from admart.sources.tables import Warehouse, discard, stored
 
 _DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -45,9 +47,10 @@ def raw_stream(spark: SparkSession, raw_dir: str, table: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def conformed_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The three raw exports as one stream of mart rows (31 columns)."""
-    feeds = [conform(raw_stream(spark, raw_dir, table, max_files_per_trigger), SPECS[tag])
+def conformed_stream(spark: SparkSession, raw_dir: str, max_files_per_trigger: int | None = None,
+                     keep_export_time: bool = False) -> DataFrame:
+    """The three raw exports as one stream of mart rows (31 columns, and ``extracted_at`` if kept)."""
+    feeds = [conform(raw_stream(spark, raw_dir, table, max_files_per_trigger), SPECS[tag], keep_export_time)
              for tag, table in RAW_TABLES.items()]
     return with_row_metrics(union_feeds(*feeds))
 
@@ -91,49 +94,55 @@ def streaming_platform_daily_totals(spark: SparkSession, raw_dir: str, warehouse
     return wh.read("platform_daily_totals")
 
 
-def _campaign_report(campaign_parts: DataFrame) -> DataFrame:
-    """The campaign report from per-(campaign, day bucket) partial aggregates.
+CHANGE_KEY = [*CAMPAIGN_KEY, "export_date"]
+
+
+def _add_batch(wh: Warehouse, name: str, rows: DataFrame, batch_id: int, keys: list[str]) -> None:
+    """Add a batch's rows to a table once, however often the batch is tried; they replace earlier ones of equal ``keys``."""
+    _, before = wh.latest(name)
+    if before.marks.get("batch", -1) >= batch_id:
+        return
+    run = wh.write_run(rows.withColumn("batch", F.lit(batch_id)), name)
+    wh.update(name, lambda latest: replace(latest, runs=latest.runs | {run: None}, marks={"batch": batch_id}))
+    wh.pack(name, shape=lambda packed: latest_versions(packed, keys, "batch"))
+
+
+def _follow_campaigns(spark: SparkSession, raw_dir: str, wh: Warehouse, trigger: dict | None, wait: bool,
+                      max_files_per_trigger: int | None) -> None:
+    """Keep the last totals of every campaign, and its totals after each export day, as exports arrive.
 
-    Active days are exact: each part carries a bitmap of its distinct days,
-    and buckets of days never overlap, so the counts add up.
+    A batch reads the totals of the campaigns in it and writes only these.
     """
-    agg = campaign_parts.groupBy(*CAMPAIGN_KEY).agg(
-        F.min("first_seen_date").alias("first_seen_date"), F.max("last_seen_date").alias("last_seen_date"),
-        F.coalesce(F.sum(F.bitmap_count("_days")), F.lit(0)).cast("bigint").alias("active_days"),
-        *[F.sum(f"total_{m}").alias(f"total_{m}") for m in REPORT_MEASURES])
-    derived = {
-        "ctr": M.ctr("total_clicks", "total_impressions"),
-        "cpc": M.cpc("total_cost", "total_clicks"),
-        "cpm": M.cpm("total_cost", "total_impressions"),
-        "cpa": M.cpa("total_cost", "total_conversions"),
-        "conversion_rate": M.conversion_rate("total_conversions", "total_clicks"),
-        "roas": M.roas("total_conversion_value", "total_cost"),
-        "video_completion_rate": M.video_completion_rate("total_video_completions", "total_video_views"),
-        "avg_daily_spend": M.avg_daily_spend("total_cost", "active_days"),
-    }
-    return agg.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in CAMPAIGN_SUMMARY_COLUMNS])
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        state = latest_versions(wh.read("campaign_totals"), CAMPAIGN_KEY, "batch") if wh.exists("campaign_totals") else None
+        changes = stored(campaign_changes(batch, state))
+        _add_batch(wh, "campaign_changes", changes, batch_id, CHANGE_KEY)
+        _add_batch(wh, "campaign_totals", latest_versions(changes, CAMPAIGN_KEY, "export_date"), batch_id, CAMPAIGN_KEY)
+        discard(changes)
+
+    writer = conformed_stream(spark, raw_dir, max_files_per_trigger, keep_export_time=True).writeStream.foreachBatch(sink)
+    _run(writer, "campaign_changes", wh, trigger, wait)
 
 
 def streaming_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
                                trigger: dict | None = None, wait: bool = True,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The lifetime campaign report, updated as rows arrive.
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lifetime campaign report, updated as rows arrive; a trigger writes only the campaigns that it touches."""
+    wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
+    _follow_campaigns(spark, raw_dir, wh, trigger, wait, max_files_per_trigger)
+    return changed_reports(latest_versions(wh.read("campaign_totals"), CAMPAIGN_KEY, "batch")).drop("export_date")
+
+
+def campaign_report_changes(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
+                            trigger: dict | None = None, wait: bool = True,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """For each export day, the campaign report's rows that it changed, as they were at its end.
 
-    A streaming aggregation cannot count distinct values, so the state keeps,
-    per campaign key, a bitmap of the days seen (Spark's ``bitmap_*``
-    functions, one bucket of 32,768 days per group in practice) next to the
-    running sums and date range.  The state therefore holds one row per
-    campaign, however many days or rows it has, and active days stay exact.
+    Readers can follow the report by export day without reading it anew.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
-    day = F.unix_date("date")
-    agg = conformed_stream(spark, raw_dir, max_files_per_trigger).groupBy(*CAMPAIGN_KEY, F.bitmap_bucket_number(day).alias("_bucket")).agg(
-        F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date"),
-        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("_days"),
-        *sums(REPORT_MEASURES, "total_"))
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_replace(wh, "rpt_ads_campaign_summary", _campaign_report))
-    _run(writer, "rpt_ads_campaign_summary", wh, trigger, wait)
-    return wh.read("rpt_ads_campaign_summary")
+    _follow_campaigns(spark, raw_dir, wh, trigger, wait, max_files_per_trigger)
+    return changed_reports(latest_versions(wh.read("campaign_changes"), CHANGE_KEY, "batch"))
 
 
 def streaming_data_tests(spark: SparkSession, raw_dir: str, warehouse: str | None = None,

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from admart.plans import checks, dashboard, marts
+from admart.plans import checks, dashboard, marts, planning
 
 
 def _plan(df) -> str:
@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 def _jobs():
     found = {}
-    for mod in (marts, dashboard, checks):
+    for mod in (marts, dashboard, checks, planning):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             public = not name.startswith("_")
@@ -57,7 +57,6 @@ def test_trends_share_one_window_sort(spark, sf001):
     assert plan.count("Window [") == 1 or plan.count("+- Window") == 1
 
 
-def test_global_ranking_reads_one_shared_shuffle(spark, sf001):
-    df = dashboard.spend_vs_conversions(spark, sf001)
-    df.collect()
-    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+def test_global_ranking_numbers_every_row_once(spark, sf001):
+    ranked = dashboard.spend_vs_conversions(spark, sf001).select("campaign_id", "rank")
+    assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from admart.operators.aggregate import campaign_summary
+from admart.operators.conform import with_row_metrics
 from admart.plans import checks, marts
-from admart.schemas import RAW_TABLES
+from admart.schemas import CAMPAIGN_KEY, RAW_TABLES
+from admart.sources.tables import Warehouse
 from admart.streaming import jobs
 
 
@@ -61,3 +64,36 @@ def test_stream_aggregates_update_old_days_after_restart(spark, sf001, scratch,
     assert _same(campaigns.select(*exact), want_campaigns.select(*exact))
     keys = ["date", "source", "impressions", "clicks", "conversions", "video_views", "engagement_actions"]
     assert _same(daily.select(*keys), want_daily.select(*keys))
+
+
+def test_campaign_changes_by_export_day(spark, sf001, scratch, warehouse):
+    landing = f"{scratch}/landing-days-{warehouse.rsplit('-', 1)[-1]}"
+    _land(spark, sf001, landing, "a", 0)
+    jobs.campaign_report_changes(spark, landing, warehouse)
+    wh = Warehouse.for_source(spark, landing, warehouse).child("streaming")
+    before = set(wh.latest("campaign_totals")[1].runs)
+    _land(spark, sf001, landing, "b", 1)
+    changes = jobs.campaign_report_changes(spark, landing, warehouse).cache()
+    (added,) = set(wh.latest("campaign_totals")[1].runs) - before
+    staged = marts.staged_feeds(spark, sf001, keep_export_time=True).withColumn("export_date", F.to_date("extracted_at"))
+    touched = spark.read.parquet(f"{wh.path('campaign_totals')}/{added}").count()
+    assert touched < changes.select(*CAMPAIGN_KEY).distinct().count()
+    keys = ["export_date", *CAMPAIGN_KEY]
+    assert changes.count() == changes.select(*keys).distinct().count()
+    assert _same(changes.select(*keys), staged.select(*keys).distinct())
+    exact = [*CAMPAIGN_KEY, "first_seen_date", "last_seen_date", "active_days", "total_impressions", "total_conversions"]
+    for day in [r[0] for r in changes.select("export_date").distinct().orderBy(F.rand(3)).limit(3).collect()]:
+        by_then = campaign_summary(with_row_metrics(staged.drop("export_date").where(F.to_date("extracted_at") <= F.lit(day))))
+        touched = changes.where(F.col("export_date") == F.lit(day))
+        assert touched.select(*exact).exceptAll(by_then.select(*exact)).count() == 0
+    summary = jobs.streaming_campaign_summary(spark, landing, warehouse)
+    assert _same(summary.select(*exact), marts.load_campaign_summary(spark, sf001).select(*exact))
+
+
+def test_retried_batch_counts_once(spark, sf001, warehouse):
+    wh = Warehouse(spark, warehouse)
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "key string, n int")
+    for batch, n in ((0, 1), (0, 1), (1, 2), (1, 3)):
+        jobs._add_batch(wh, "t", rows.where("key = 'a'").withColumn("n", F.lit(n)) if batch else rows, batch, ["key"])
+    found = jobs.latest_versions(wh.read("t"), ["key"], "batch")
+    assert {(r["key"], r["n"]) for r in found.collect()} == {("a", 2), ("b", 1)} and wh.read("t").count() == 3
