@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admart.sources.tables import stored
 from admart.llm.text import LETTERS, bound_batches, word_pieces
 
 WINDOW_WORDS = 10
@@ -26,13 +27,13 @@ class TestWindows:
     the padding of windows that are a short item's whole text.
     """
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.numbers: dict[bytes, int] = {}
         found: dict[tuple[int, ...], set[str]] = defaultdict(set)
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(LETTERS).split()]
             for start in range(max(1, len(words) - window + 1) if words else 0):
-                found[tuple(words[start : start + window])].add(item)
+                found[tuple(words[start : start + window])] |= {item} - {None}
         self.items = [sorted(i) for i in found.values()]
         self.lengths = np.array([len(w) for w in found], np.int64)
         self.rows = np.zeros((len(found), window), np.int64)
@@ -131,35 +132,39 @@ def benchmark_matches(
     Words are runs of letters and digits, A-Z in lower case.  Every run of
     ``window`` words of an item is searched, or the whole of a shorter item.
     ``spans`` holds the matched word ranges [start, end), joined where they
-    touch, so each is a longest verbatim match; ``items`` the ids, as strings,
-    of the items matched.  NULL texts have no words, and NULL item ids are
-    left out of ``items``.
+    touch, so one can run over passages of several items; ``items`` the ids, as
+    strings, of the items matched.  NULL texts have no words.  Items without an
+    id are matched too, but not listed.  Repeated rows give repeated results.
 
     Each batch of documents is a shard with a suffix array of its own.  The
     benchmark is broadcast in blocks of at most ``block_bytes`` of text (or
-    one item).  With more than one block the documents are read once for each,
-    and rows that share an id are joined into one.
+    one item).  With more than one block the rows are numbered and stored, read
+    once for each block, and what is found in a row is put together.
     """
     bound_batches(docs.sparkSession)
     from_items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col("text").cast("binary").alias("text")).where(F.col("text").isNotNull())
     size = from_items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.monotonically_increasing_id().alias("row"))
+    if blocks > 1:
+        texts = stored(texts)
     parts = []
     for block in range(blocks):
         rows = from_items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         windows = TestWindows([(r["item"], bytes(r["text"])) for r in rows], window)
         matches = _matches_udf(docs.sparkSession.sparkContext.broadcast(windows))
-        parts.append(docs.select(id_col, matches(F.col(text_col).cast("binary")).alias("found")).select(id_col, "found.*"))
+        parts.append(texts.select("id", "row", matches("text").alias("found")).select("id", "row", "found.*"))
     if blocks == 1:
-        return parts[0]
+        return parts[0].drop("row").withColumnRenamed("id", id_col)
     together = parts[0]
     for part in parts[1:]:
         together = together.union(part)
-    joined = together.groupBy(id_col).agg(
+    joined = together.groupBy("row").agg(
+        F.first("id").alias(id_col),
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+    ).drop("row")
     return joined.withColumn("spans", _join_touching("spans"))
 
 

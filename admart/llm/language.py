@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -14,11 +15,11 @@ from admart.llm.text import bound_batches
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 1000
-MODEL_WORDS = 50_000
-MODEL_GRAMS = 100_000
+MIN_COUNT = 3
 LONGEST_GRAM = 5
 CACHE_WORDS = 150_000
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters: word characters less digits and other signs that stand for numbers, such as fractions and circled digits.
+_WORD = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha()))
 
 
 class LanguageModel:
@@ -77,13 +78,15 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
     training_rows: int = TRAINING_ROWS,
+    min_count: int = MIN_COUNT,
 ) -> LanguageModel:
     """Count words and n-grams per language on a sample of about ``training_rows`` rows of each.
 
     The sample is drawn by a hash of the id, so a table gives the same model on
-    every run.  Rows without a language or text are left out.  The model keeps
-    the 50,000 most frequent words and the 100,000 most frequent n-grams;
-    n-grams are counted once for each distinct word, as unseen words are rare.
+    every run, and bounds the model.  Rows without a language or text are left
+    out; repeated rows count each time.  The model keeps every word and n-gram
+    that was counted ``min_count`` times or more; n-grams are counted once for
+    each distinct word, as unseen words are rare.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull()
@@ -110,14 +113,14 @@ def train_language_model(
             )
         ).alias("key"),
     )
-    return LanguageModel(list(sizes), _most_frequent(words, MODEL_WORDS), _most_frequent(grams.groupBy("key", "lang").count(), MODEL_GRAMS))
+    return LanguageModel(list(sizes), _frequent(words, min_count), _frequent(grams.groupBy("key", "lang").count(), min_count))
 
 
-def _most_frequent(counts: DataFrame, size: int) -> dict[str, dict[str, int]]:
+def _frequent(counts: DataFrame, min_count: int) -> dict[str, dict[str, int]]:
     table = counts.groupBy("key").agg(
         F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("by")
     )
-    return {r["key"]: r["by"] for r in table.orderBy(F.desc("total"), "key").limit(size).select("key", "by").collect()}
+    return {r["key"]: r["by"] for r in table.where(F.col("total") >= min_count).select("key", "by").collect()}
 
 
 def language_udf(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Column]:

@@ -69,7 +69,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, whether it is too short or repetitive, and whether all rules keep it."""
     measured = quality_measures(read_table(spark, folder, "documents"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes())
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes())
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def held_out_documents() -> Column:
