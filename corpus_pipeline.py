@@ -20,15 +20,20 @@ from admart.llm.simhash import near_duplicates
 from admart.sources.tables import stored
 
 MIN_LANGUAGE_SCORE = 0.3
+MIN_ITEM_WORDS = 5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that can be told, and set ``lang`` to it.
 
     Texts that are NULL or have no letters go, as do those whose best language
-    has less than 30 % of the likelihood.
+    has less than 30 % of the likelihood.  Where no document has a language to
+    learn from, all stay as they are.
     """
-    found = language_udf(docs, train_language_model(docs))(F.col("text"))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = language_udf(docs, model)(F.col("text"))
     judged = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
     kept = judged.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE))
     return kept.select(*((F.col("found.lang_pred") if c == "lang" else F.col("doc")[c]).alias(c) for c in docs.columns))
@@ -45,8 +50,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that share ten words in a row, or a whole shorter item, with the benchmark."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, folder, "benchmark")).where(F.size("spans") > 0))
+    """Drop documents that share ten words in a row, or a whole shorter item, with the benchmark.
+
+    Items of fewer than five words are no evidence: a common word would drop every document that has it.
+    """
+    items = read_table(spark, folder, "benchmark").where(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= MIN_ITEM_WORDS)
+    return _without(docs, benchmark_matches(docs, items).where(F.size("spans") > 0))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
