@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -18,8 +17,8 @@ TRAINING_ROWS = 1000
 MIN_COUNT = 3
 LONGEST_GRAM = 5
 CACHE_WORDS = 150_000
-# Letters: word characters less digits and other signs that stand for numbers, such as fractions and circled digits.
-_WORD = re.compile(r"[^\W\d_%s]+" % "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha()))
+# Word characters less digits: letters, and now and then a sign that stands for a number, such as a fraction.
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
@@ -58,6 +57,8 @@ class LanguageModel:
         if len(self.rows) > CACHE_WORDS:
             self.rows, self.scores = {}, self.scores[:0]
         new = [w for w in dict.fromkeys(words) if w not in self.rows]
+        if not all(map(str.isalpha, new)):
+            return self.predict("".join(c if c.isalpha() else " " for c in text))
         if new:
             self.rows |= {w: i for i, w in enumerate(new, len(self.rows))}
             if len(self.rows) > len(self.scores):
