@@ -81,3 +81,33 @@ def wow_changes(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     stepped = daily.select("*", *priors)
     changes = [M.pct_change(c, f"{c}_wow_prior").alias(f"{c}_wow_pct_change") for c in WOW]
     return stepped.select("*", *changes)
+
+
+def cpa_drivers(campaign_days: DataFrame) -> DataFrame:
+    """How much each campaign moved its platform's CPA between a day and the one 7 rows earlier.
+
+    ``campaign_days`` has cost and conversions per (source, campaign_id, date).
+    With the earlier CPA as the yardstick, a campaign contributes its cost
+    beyond that CPA per conversion of the platform, less the same of the
+    earlier day.  The contributions of a platform day add up to the change of
+    its CPA; positive ones raised it.  Days where either CPA is NULL are left out.
+
+    The comparisons are one row per platform day.  Every campaign day is used
+    twice, as a day and as the earlier one, and both meet in one aggregation.
+    """
+    daily = campaign_days.groupBy("source", "date").agg(F.sum("cost").alias("cost"), F.sum("conversions").alias("conversions"))
+    steps = daily.withColumn("cpa", M.cpa()).select(
+        "source", "date", prior("date", ["source"], 7).alias("prior_date"), "cpa", prior("cpa", ["source"], 7).alias("prior_cpa"),
+        F.col("conversions").alias("n"), prior("conversions", ["source"], 7).alias("prior_n"),
+    ).where(F.col("cpa").isNotNull() & F.col("prior_cpa").isNotNull())
+    sides = F.explode(F.array(*(F.struct(F.col(day).alias("day"), F.lit(now).alias("now")) for day, now in (("date", True), ("prior_date", False)))))
+    used = steps.select(F.col("source").alias("platform"), F.col("date").alias("on"), "prior_date", "prior_cpa", "n", "prior_n", sides.alias("side"))
+    both = campaign_days.join(used, (F.col("source") == F.col("platform")) & F.col("date").eqNullSafe(F.col("side.day")))
+    sums = [
+        F.sum(F.when(F.col("side.now") == now, F.coalesce(c, F.lit(0))).otherwise(0)).alias(prefix + c)
+        for prefix, now in (("", True), ("prior_", False)) for c in ("cost", "conversions")
+    ]
+    paired = both.groupBy(F.col("on").alias("date"), "source", "campaign_id", "prior_date", "prior_cpa", "n", "prior_n").agg(*sums)
+    beyond = lambda prefix: (F.col(f"{prefix}cost") - F.col("prior_cpa") * F.col(f"{prefix}conversions")) / F.col(f"{prefix}n")
+    return paired.select("date", "source", "campaign_id", "prior_date", "cost", "conversions", "prior_cost", "prior_conversions",
+                         (beyond("") - beyond("prior_")).alias("cpa_contribution"))

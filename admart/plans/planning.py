@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admart.operators import budgets, history
+from admart.operators import budgets, forecast, history
+from admart.operators.aggregate import totals
+from admart.operators.trends import cpa_drivers
 from admart.plans.marts import staged_feeds
+from admart.sources.tables import stored
 
 
 def _current_days(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -34,3 +37,17 @@ def conversion_maturity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def month_close_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each campaign's months as known at their close and as reported now."""
     return history.month_close_changes(staged_feeds(spark, raw_dir, keep_export_time=True))
+
+
+def cpa_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much each campaign pushed its platform's CPA up or down against the day seven rows earlier."""
+    return cpa_drivers(totals(staged_feeds(spark, raw_dir), ["source", "campaign_id", "date"], ["cost", "conversions"]))
+
+
+def predict_conversion_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every ad group's conversion rate as expected from the days before, up to the day after the last export.
+
+    The ad-group days are written once, as every level's sums read them.
+    """
+    days = forecast.ad_group_clicks(history.latest_versions(staged_feeds(spark, raw_dir, keep_export_time=True)))
+    return forecast.predict_rates(forecast.with_next_day(stored(days)))

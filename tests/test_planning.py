@@ -9,8 +9,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from admart.operators import budgets, history, sketches
-from admart.plans import maintenance, marts
+from admart.operators import budgets, forecast, history, sketches, trends
+from admart.plans import maintenance, marts, planning
 from admart.schemas import EXPORT_TIME, STAGING_COLUMNS
 
 D = dt.date
@@ -125,3 +125,58 @@ def test_new_exports_change_only_their_days(spark, sf001, warehouse):
     merged = maintenance.ad_group_stats_by_range(spark, landing, warehouse)
     assert sorted(merged.drop("cpa_median", "cpa_p90").collect()) == sorted(
         sketches.stats_by_range(sketches.daily_sketches(marts.load_mart(spark, landing))).drop("cpa_median", "cpa_p90").collect())
+
+
+def test_cpa_drivers(spark):
+    # Seven days apart in rows: a day without exports lies between, and the earliest row has no date.
+    rows = [("google", "a", None, 30.0, 3), ("google", "b", None, 10.0, 1), ("google", "gone", None, None, None)]
+    rows += [("google", "a", D(2025, 1, day), 10.0, 1) for day in (1, 2, 3, 5, 6, 7)]
+    rows += [("google", "a", D(2025, 1, 8), 60.0, 3), ("google", None, D(2025, 1, 8), 20.0, 1)]
+    rows += [("google", "a", D(2025, 1, 9), 5.0, 0), ("tiktok", "a", D(2025, 1, 8), 5.0, 1)]  # no CPA; no earlier day
+    days = spark.createDataFrame(rows, "source string, campaign_id string, date date, cost double, conversions long")
+    found = {r.campaign_id: tuple(r) for r in trends.cpa_drivers(days).collect()}
+    # The platform's CPA rose from 40 / 4 = 10 to 80 / 4 = 20.
+    head = lambda campaign: (D(2025, 1, 8), "google", campaign, None)
+    assert found == {
+        "a": (*head("a"), 60.0, 3, 30.0, 3, 7.5),
+        None: (*head(None), 20.0, 1, 0.0, 0, 2.5),
+        "b": (*head("b"), 0.0, 0, 10.0, 1, 0.0),
+        "gone": (*head("gone"), 0.0, 0, 0.0, 0, 0.0),
+    }
+
+
+def test_cpa_drivers_add_up_to_the_reported_change(spark, sf001):
+    moved = planning.cpa_change_drivers(spark, sf001).groupBy("date", "source").agg(F.sum("cpa_contribution").alias("moved"))
+    report = marts.load_platform_summary(spark, sf001).where("cpa IS NOT NULL AND cpa_wow_prior IS NOT NULL")
+    both = report.select("date", "source", (F.col("cpa") - F.col("cpa_wow_prior")).alias("change")).join(moved, ["date", "source"], "full")
+    assert both.where("moved IS NULL OR change IS NULL OR abs(moved - change) > 1e-9").count() == 0 and both.count() > 1000
+
+
+def test_predicted_rates(spark):
+    rows = [
+        ("google", "c", "a", D(2025, 1, 1), 0, 1), ("google", "c", "a", D(2025, 1, 2), 80, 7), ("google", "c", "b", D(2025, 1, 2), 20, 3),
+        ("google", "c", "a", D(2025, 1, 4), 10, None), (None, "c", "a", D(2025, 1, 4), 10, 1), ("google", "d", "new", D(2025, 1, 4), 5, 0),
+    ]
+    current = spark.createDataFrame(rows, "source string, campaign_id string, ad_group_id string, date date, clicks long, conversions long")
+    days = forecast.with_next_day(forecast.ad_group_clicks(current))
+    found = {(r.ad_group_id, r.date.day): tuple(r)[4:] for r in forecast.predict_rates(days, prior_clicks=20).collect()}
+    assert found == {
+        ("a", 1): (0, 1, None), ("a", 2): (80, 7, None), ("b", 2): (20, 3, None),
+        ("new", 4): (5, 0, pytest.approx(11 / 100)),
+        ("a", 5): (None, None, pytest.approx((8 + 20 * 11 / 105) / 100)),
+        ("b", 5): (None, None, pytest.approx((3 + 20 * 11 / 105) / 40)),
+        ("new", 5): (None, None, pytest.approx((20 * 11 / 105) / 25)),
+    }
+
+
+def test_predictions_beat_each_ad_groups_own_average(spark, sf001):
+    found = planning.predict_conversion_rates(spark, sf001).toPandas().sort_values("date")
+    seen = found.dropna(subset=["clicks"]).astype({"clicks": float, "conversions": float})
+    daily = seen.groupby(["source", "date"])[["clicks", "conversions"]].sum().groupby(level=0).cumsum().groupby(level=0).shift()
+    usual = (daily.conversions / daily.clicks).reindex(list(zip(seen.source, seen.date))).to_numpy()
+    groups = seen.groupby(["source", "campaign_id", "ad_group_id"])
+    n, k = groups.clicks.cumsum() - seen.clicks, groups.conversions.cumsum() - seen.conversions
+    plain = (k / n.where(n > 0)).fillna(dict(zip(seen.index, usual)))
+    judged = (seen.clicks > 0) & seen.predicted_rate.notna()
+    error = lambda rate: ((seen.conversions - seen.clicks * rate) ** 2 / seen.clicks)[judged].sum()
+    assert judged.sum() > 30_000 and error(seen.predicted_rate) <= 0.98 * error(plain)
