@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from admart.llm.joins import with_group_values
 from admart.sources.tables import stored
 
 
@@ -40,9 +41,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(
         edges.select(F.col("low").alias("node"), F.col("high").alias("other"))
     )
-    least = both.groupBy("node").agg(F.least(F.first("node"), F.min("other")).alias("least"))
     return (
-        both.join(least, "node")
+        with_group_values(both, "node", least=F.min(F.least("node", "other")))
         .where(F.col("other") > F.col("node"))
         .select(F.col("other").alias("high"), F.col("least").alias("low"))
         .distinct()
@@ -51,8 +51,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").where(F.col("low") != F.col("least"))
-    return moved.select(F.col("low").alias("high"), F.col("least").alias("low")).union(
-        least.select("high", F.col("least").alias("low"))
-    ).distinct()
+    around = with_group_values(edges, "high", least=F.min("low"))
+    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return around.select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from admart.llm.quality_rules import STOP_WORDS
+
 BASE_KINDS = ("assign", "access", "hex")
 GUESSED = "guess"
 KINDS = (*BASE_KINDS, GUESSED)
@@ -43,17 +46,28 @@ _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _WALK_STEPS = {pair for row in _KEY_ROWS for a, b in zip(row, row[1:]) for pair in (a + b, b + a)}
 _SWAPS = str.maketrans("013457@$!", "oieastasi")
-_WORD = re.compile(r"(?<![^\W\d_])(?:[A-Z]?[a-z]{3,12}|[A-Z]{3,12})(?![^\W\d_])")
+_WORD = re.compile(r"(?<![^\W\d_])(?:[A-Z]?[a-z]{3,20}|[A-Z]{3,20})(?![^\W\d_])")
 _ANY_WORD = 4.0  # powers of ten
+_PAIRS = Counter(a + b for word in (*COMMON_WORDS, *STOP_WORDS) for a, b in zip(word, word[1:]))
+_FIRSTS = Counter(pair[0] for pair in _PAIRS.elements())
+_UNSEEN = 0.5  # added to the count of every pair
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])?(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 
 
+def like_a_word(letters: str) -> bool:
+    """Whether lower-case letters follow one another as in frequent words rather than by chance."""
+    ratio = 1.0
+    for a, b in zip(letters, letters[1:]):
+        ratio *= 26 * (_PAIRS[a + b] + _UNSEEN) / (_FIRSTS[a] + 26 * _UNSEEN)
+    return ratio > 1
+
+
 def guess_cost(value: str) -> float:
     """The power of ten of the guesses that find ``value``, by its cheapest segmentation.
 
     A segment is a common word (its rank, twice that with capitals, thrice
-    with signs for letters), any other run of letters in the case of a word
-    (one of 10,000), a date, one character repeated, a walk along a row of keys
+    with signs for letters), any other run of letters in the case and with the
+    letter pairs of a word (one of 10,000), a date, one character repeated, a walk along a row of keys
     or the alphabet, or single characters tried by brute force.
     The guesses of the segments multiply, and each further segment doubles
     them for the choice of its kind.
@@ -72,7 +86,7 @@ def guess_cost(value: str) -> float:
                 changed = 1 + (value[start:end] != lower[start:end]) + 2 * (plain[start:end] != lower[start:end])
                 ends[end].append((start, math.log10(rank * changed + 1)))
         word = _WORD.match(value, start)
-        if word:
+        if word and like_a_word(word[0].lower()):
             ends[word.end()].append((start, _ANY_WORD))
         date = _DATE.match(value, start)
         if date:
@@ -97,7 +111,7 @@ def secret_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int,
     ``assign``: a credential's name with a value of six characters or more;
     ``access``: an access key id; ``hex``: 24 or more hexadecimal digits;
     ``guess``: a value beside a credential's name that takes at least
-    10 ** ``min_guesses`` guesses.
+    10 ** ``min_guesses`` guesses.  Texts of any length are searched whole.
     """
     found = [(*m.span(), "hex") for m in _HEX.finditer(text)]
     if "AKIA" in text:
@@ -111,7 +125,7 @@ def secret_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int,
 
 @F.pandas_udf(ArrayType(StringType()))
 def find_secrets(texts: pd.Series) -> pd.Series:
-    """The spans of each text as ``kind:start:end``, in order.  A NULL text has none."""
+    """The spans of each text as ``kind:start:end``, in order.  A NULL text has none; repeated rows give repeated results."""
     return pd.Series([[f"{kind}:{a}:{b}" for a, b, kind in secret_spans(t or "")] for t in texts], dtype=object)
 
 

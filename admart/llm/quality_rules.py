@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
-# Frequent function words in lower case of English, German, French and Spanish.
+LETTERS = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+# Frequent function words in lower case of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish and Polish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "with",
     "der", "die", "das", "und", "ist", "den", "von", "zu", "nicht", "ein",
     "le", "la", "les", "et", "des", "un", "une", "est", "que", "pour",
     "el", "los", "las", "de", "en", "y", "por", "con", "se", "del",
-)
+    "il", "di", "che", "e", "per", "non", "sono", "della", "una", "si",
+    "o", "a", "os", "do", "da", "em", "um", "uma", "para", "não",
+    "het", "een", "van", "niet", "dat", "op", "te", "zijn", "met", "voor",
+    "och", "att", "det", "som", "på", "är", "av", "inte", "till", "har",
+    "w", "i", "na", "z", "że", "nie", "jest", "się", "od", "jak",
+)
+_STOP_FORMS = tuple(dict.fromkeys([*STOP_WORDS, *(word.capitalize() for word in STOP_WORDS), *(word.upper() for word in STOP_WORDS)]))
 
 
 class Rule(NamedTuple):
@@ -68,7 +75,9 @@ def quality_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """(id, counts and ratios) of every document, computed with built-in functions only.
 
     Words are separated by white space.  A NULL text counts as empty: its
-    counts are 0 and its ratios NULL.
+    counts are 0 and its ratios NULL.  The share of stop words is NULL as well
+    where fewer than half of the characters are A-Z, as no stop words are known
+    in other scripts.  Repeated rows give repeated results.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     one_row = docs.select(F.col(id_col), text.alias("text")).select(
@@ -85,15 +94,15 @@ def quality_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words("runs").alias("n_repeat_words"),
-        F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))).alias("n_stop_words"),
-        count_of(F.col("text"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_upper"),
+        F.size(F.filter("words", lambda w: w.isin(*_STOP_FORMS))).alias("n_stop_words"),
+        *(count_of(F.col("text"), letters).alias(name) for name, letters in zip(("n_upper", "n_lower"), LETTERS)),
     )
     per = lambda count, total: F.try_divide(F.col(count), F.col(total))
     return counted.select(
         "*",
         per("word_chars", "n_words").alias("mean_word_chars"),
         per("n_symbols", "word_chars").alias("symbol_ratio"),
-        per("n_stop_words", "n_words").alias("stop_word_ratio"),
+        F.when(2 * (F.col("n_upper") + F.col("n_lower")) >= F.col("word_chars"), per("n_stop_words", "n_words")).alias("stop_word_ratio"),
         per("n_dup_lines", "n_lines").alias("dup_line_ratio"),
         per("n_upper", "word_chars").alias("upper_ratio"),
     )

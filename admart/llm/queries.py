@@ -17,7 +17,7 @@ from admart.llm.passages import repeated_passages
 from admart.llm.quality_rules import passes, quality_measures
 from admart.llm.simhash import near_duplicates
 from admart.llm.toxicity import train_chain
-from admart.llm.url_templates import UrlRule, judge_urls
+from admart.llm.url_templates import UrlRule, judge_urls, poor_page
 from admart.llm.vector_codes import compress_vectors
 
 URL_RULES = (
@@ -101,7 +101,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with the rule that fits its URL, if any, and whether to allow or block it."""
-    return judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES, poor_page(F.col("html")))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

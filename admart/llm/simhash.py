@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.llm.components import connected_components
+from admart.llm.joins import with_group_values
 from admart.sources.tables import stored
 from admart.llm.text import bound_batches, word_pieces
 
@@ -124,6 +125,5 @@ def near_duplicates(
     members = first.join(groups, first["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
+    named = with_group_values(members, "component", component_id=F.min("first_id")).select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
