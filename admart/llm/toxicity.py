@@ -4,42 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from admart.sources.tables import stored
 
 TRAINING_ROWS = 6000
-VOCABULARY = 50_000
 MIN_DOCUMENTS = 3
+STEM_LETTERS = 5
 FOLDS = 2
 TRAINING_TASKS = 2  # the sample is small, and every step of a fit is a job of its own
-THRESHOLD = 0.4
+THRESHOLD = 0.3
 
 
 class ToxicityChain:
-    """Word counts of a text and one logistic model for each category.
+    """The words of a text and their beginnings, and one logistic model for each category.
 
     Every model also reads the probabilities that the models before it give,
     so that what one category tells about the next is used.
     """
 
-    def __init__(self, categories: Sequence[str], steps: Sequence[Transformer], models: Sequence[LogisticRegressionModel]):
-        self.categories, self.steps, self.models = list(categories), list(steps), list(models)
+    def __init__(self, categories: Sequence[str], words: CountVectorizerModel | None, models: Sequence[LogisticRegressionModel]):
+        self.categories, self.words, self.models = list(categories), words, list(models)
 
     def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(id, p_<category> double and <category> boolean for each) of every document.
 
         A NULL text counts as empty.  Without models, for want of labelled
         rows, probabilities are NULL and no document is in a category.
+        Repeated rows give repeated results; texts of any length are read whole.
         """
         found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         if self.models:
-            found = _features(found, self.steps)
+            found = _features(found, self.words)
         for i, category in enumerate(self.categories):
             found = _score(found, self.categories[:i], self.models[i], category) if self.models else found.withColumn(f"p_{category}", F.lit(None).cast("double"))
         flags = (F.coalesce(F.col(f"p_{c}") >= THRESHOLD, F.lit(False)).alias(c) for c in self.categories)
@@ -67,17 +67,15 @@ def train_chain(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     sample = stored(texts.join(F.broadcast(stored(known)), "id"))
     if sample.isEmpty():
-        return ToxicityChain(categories, [], [])
-    tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+")
-    counts = CountVectorizer(inputCol="tokens", outputCol="words", vocabSize=VOCABULARY, minDF=MIN_DOCUMENTS, binary=True)
+        return ToxicityChain(categories, None, [])
+    counts = CountVectorizer(inputCol="tokens", outputCol="words", vocabSize=2**31 - 1, minDF=MIN_DOCUMENTS, binary=True)
     try:
-        counted = counts.fit(tokens.transform(sample))
+        counted = counts.fit(sample.select(words_and_stems(F.col("text")).alias("tokens")))
     except Exception as error:
         if "vocabulary size should be > 0" not in str(error):
             raise
-        return ToxicityChain(categories, [], [])
-    steps = [tokens, counted]
-    rows = stored(_features(sample, steps).withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))).repartition(TRAINING_TASKS))
+        return ToxicityChain(categories, None, [])
+    rows = stored(_features(sample, counted).withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS))).repartition(TRAINING_TASKS))
     models = []
     for i, category in enumerate(categories):
         models.append(_fit(rows, categories[:i], category))
@@ -90,13 +88,21 @@ def train_chain(
             for part in parts[1:]:
                 together = together.unionByName(part)
             rows = stored(together.repartition(TRAINING_TASKS))
-    return ToxicityChain(categories, steps, models)
+    return ToxicityChain(categories, counted, models)
 
 
-def _features(docs: DataFrame, steps: Sequence[Transformer]) -> DataFrame:
-    for step in steps:
-        docs = step.transform(docs)
-    return docs.drop("text", "tokens")
+def words_and_stems(text: Column) -> Column:
+    """The words of a text in lower case, and the first five letters of each longer one.
+
+    Beginnings tell about inflected and compound words that were not seen in training.
+    """
+    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))
+    longer = F.filter(words, lambda word: F.length(word) > STEM_LETTERS)
+    return F.concat(words, F.transform(longer, lambda word: F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("-"))))
+
+
+def _features(docs: DataFrame, words: CountVectorizerModel) -> DataFrame:
+    return words.transform(docs.withColumn("tokens", words_and_stems(F.col("text")))).drop("text", "tokens")
 
 
 def _assemble(rows: DataFrame, earlier: Sequence[str]) -> DataFrame:
