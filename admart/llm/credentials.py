@@ -28,6 +28,7 @@ _CONTEXT = re.compile(
     r"""["']?\s*(?:[:=]|(?<=\s)is\s)\s*["']?([^\s"']{6,})""",
     re.I | re.A,
 )
+_AROUND = "()[]{}<>,;.:"  # punctuation of the sentence, which makes a value no harder to guess
 _CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "auth", "key")
 
 # Words that people often build passwords from, the most frequent first.
@@ -50,7 +51,7 @@ _WORD = re.compile(r"(?<![^\W\d_])(?:[A-Z]?[a-z]{3,20}|[A-Z]{3,20})(?![^\W\d_])"
 _ANY_WORD = 4.0  # powers of ten
 _PAIRS = Counter(a + b for word in (*COMMON_WORDS, *STOP_WORDS) for a, b in zip(word, word[1:]))
 _FIRSTS = Counter(pair[0] for pair in _PAIRS.elements())
-_UNSEEN = 0.5  # added to the count of every pair
+_UNSEEN = 0.3  # added to the count of every pair
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])?(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
 
 
@@ -119,7 +120,7 @@ def secret_spans(text: str, min_guesses: float = MIN_GUESSES) -> list[tuple[int,
     lower = text.lower()
     if any(word in lower for word in _CONTEXT_WORDS):
         found += [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(*m.span(1), GUESSED) for m in _CONTEXT.finditer(text) if guess_cost(m[1]) >= min_guesses]
+        found += [(*m.span(1), GUESSED) for m in _CONTEXT.finditer(text) if guess_cost(m[1].strip(_AROUND)) >= min_guesses]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
 
 
