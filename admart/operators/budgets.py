@@ -38,15 +38,18 @@ def pacing_vs_budget(days: DataFrame, budgets: DataFrame, last_day: dt.date | No
     share of the month gone: above 1 is ahead of an even plan.
 
     Days of budgeted months are stacked on those with spend and added up, so
-    budget and spend meet in one shuffle and need no join.
+    budget and spend meet in one shuffle and need no join.  That shuffle comes
+    before the sums: a task that turns many months into days passes them on
+    and holds none.
     """
     last = F.lit(last_day).cast("date")
     months = budgets_in_force(budgets).where(F.col("month") <= last)
     planned = months.select(*CAMPAIGN, F.explode(F.sequence("month", F.least(F.last_day("month"), last))).alias("date"),
                             F.lit(None).cast("double").alias("cost"), "monthly_budget")
     spent = days.select(*CAMPAIGN, "date", "cost", F.lit(None).cast("double").alias("monthly_budget"))
-    daily = planned.union(spent).groupBy(*CAMPAIGN, "date").agg(F.sum("cost").alias("cost"), F.max("monthly_budget").alias("monthly_budget"))
-    month = Window.partitionBy(*CAMPAIGN, F.trunc("date", "month")).orderBy("date")
+    stacked = planned.union(spent).withColumn("month", F.trunc("date", "month")).repartition(*CAMPAIGN, "month")
+    daily = stacked.groupBy(*CAMPAIGN, "month", "date").agg(F.sum("cost").alias("cost"), F.max("monthly_budget").alias("monthly_budget"))
+    month = Window.partitionBy(*CAMPAIGN, "month").orderBy("date")
     to_date = daily.select(*CAMPAIGN, "date", "cost", F.sum(F.coalesce("cost", F.lit(0.0))).over(month).alias("month_to_date_cost"), "monthly_budget")
     used = to_date.withColumn("budget_used", safe_divide("month_to_date_cost", "monthly_budget"))
     return used.withColumn("pacing", safe_divide("budget_used", F.day("date") / F.day(F.last_day("date"))))

@@ -60,3 +60,10 @@ def test_trends_share_one_window_sort(spark, sf001):
 def test_global_ranking_numbers_every_row_once(spark, sf001):
     ranked = dashboard.spend_vs_conversions(spark, sf001).select("campaign_id", "rank")
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, ranked.count() + 1))
+
+
+def test_budgeted_days_are_shuffled_before_they_are_added_up(spark, sf001):
+    plan = _plan(planning.campaign_pacing_vs_budget(spark, sf001))
+    # The plan reads from the result down: between the days' shuffle and the months they come from, nothing adds up.
+    below = plan[plan.index("REPARTITION_BY_COL"):plan.index("Generate explode(sequence(")]
+    assert "Aggregate" not in below
