@@ -50,6 +50,11 @@ from admart.sources.tables import Warehouse
 
 # --- date-partitioned mart ------------------------------------------------
 
+def mart_by_date(staged: DataFrame) -> DataFrame:
+    """The mart with its rows gathered by date; KPIs are worked out after that, so that they are not shuffled."""
+    return with_row_metrics(staged.hint("rebalance", "date"))
+
+
 def materialize_mart_by_date(spark: SparkSession, raw_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the mart partitioned by report date (NULL date in its own folder) and read it back.
 
@@ -57,7 +62,7 @@ def materialize_mart_by_date(spark: SparkSession, raw_dir: str, warehouse: str |
     files and not one from every export read; a large date is split among tasks.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("by_date")
-    return wh.write(load_mart(spark, raw_dir).hint("rebalance", "date"), "unified_model", partition_by=("date",))
+    return wh.write(mart_by_date(staged_feeds(spark, raw_dir)), "unified_model", partition_by=("date",))
 
 
 def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03-01", end: str = "2025-03-31",
@@ -70,12 +75,12 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
     stored rows of the range.
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("by_date")
-    mart = load_mart(spark, raw_dir)
+    staged = staged_feeds(spark, raw_dir)
     in_range = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     if not wh.exists("unified_model"):
         return materialize_mart_by_date(spark, raw_dir, warehouse).where(in_range)
-    wh.replace_partitions(mart.where(in_range).hint("rebalance", "date"), "unified_model", "date",
-                          lambda value: value[:1].isdigit() and start <= value <= end)
+    mart = mart_by_date(staged.where(in_range))
+    wh.replace_partitions(mart, "unified_model", "date", lambda value: value[:1].isdigit() and start <= value <= end)
     return wh.read("unified_model", MART_COLUMNS, schema=mart.schema).where(in_range)
 
 

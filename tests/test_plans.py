@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from admart.plans import checks, dashboard, marts, planning
+from admart.plans import checks, dashboard, maintenance, marts, planning
 
 
 def _plan(df) -> str:
@@ -67,3 +67,8 @@ def test_budgeted_days_are_shuffled_before_they_are_added_up(spark, sf001):
     # The plan reads from the result down: between the days' shuffle and the months they come from, nothing adds up.
     below = plan[plan.index("REPARTITION_BY_COL"):plan.index("Generate explode(sequence(")]
     assert "Aggregate" not in below
+
+
+def test_kpis_are_not_shuffled_with_the_mart(spark, sf001):
+    plan = _plan(maintenance.mart_by_date(marts.staged_feeds(spark, sf001)))
+    assert " AS roas" in plan[:plan.index("REBALANCE")] and " AS roas" not in plan[plan.index("REBALANCE"):]
