@@ -39,6 +39,7 @@ from admart.plans.marts import (
 )
 from admart.schemas import (
     EXPORT_TIME,
+    GRAIN,
     MART_COLUMNS,
     PLATFORM_SUMMARY_COLUMNS,
     PLATFORMS,
@@ -101,6 +102,9 @@ def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[D
     ``files`` (path, changed) are noted as merged in the same step.  ``marks``
     are the load marks that ``incoming`` was chosen by and the new ones: if
     another run has moved them, nothing is merged and the result is False.
+
+    Rows are shuffled once, into ranges of report dates of a platform: ``merge``
+    finds all rows of a day in one task, and a month ends up in few files.
     """
     partition = F.concat_ws("_", "source", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
     schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
@@ -114,9 +118,9 @@ def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[D
         if marks is not None and before.marks != marks[0]:
             return False
         stored = wh.read(name, schema=schema, version=before).where(F.col(MERGE_PARTITION).isin(*touched))
-        merged = merge(stored.select(*incoming.columns).unionByName(incoming)).withColumn(MERGE_PARTITION, partition)
-        if wh.replace_partitions(merged.hint("rebalance", MERGE_PARTITION), name, MERGE_PARTITION, touched.__contains__,
-                                 before, noted, marks and marks[1]):
+        rows = stored.select(*incoming.columns).unionByName(incoming).repartitionByRange("source", "date")
+        merged = merge(rows).withColumn(MERGE_PARTITION, partition)
+        if wh.replace_partitions(merged, name, MERGE_PARTITION, touched.__contains__, before, noted, marks and marks[1]):
             wh.pack(name)
             return True
 
@@ -127,7 +131,8 @@ def merge_latest(incoming: DataFrame, wh: Warehouse, name: str, files: DataFrame
     Keys are (date, source, campaign_id, ad_group_id).  Merging the same rows
     again leaves the table unchanged.
     """
-    merge_rows(incoming, wh, name, latest_versions, files)
+    # Ad groups first: Spark sorts by the first key, and compares whole keys only where it is equal.
+    merge_rows(incoming, wh, name, lambda rows: latest_versions(rows, GRAIN[::-1]), files)
     schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
     return wh.read(name, incoming.columns, schema=schema)
 

@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from admart.plans import checks, dashboard, maintenance, marts, planning
+from admart.sources.tables import Warehouse
 
 
 def _plan(df) -> str:
@@ -72,3 +73,15 @@ def test_budgeted_days_are_shuffled_before_they_are_added_up(spark, sf001):
 def test_kpis_are_not_shuffled_with_the_mart(spark, sf001):
     plan = _plan(maintenance.mart_by_date(marts.staged_feeds(spark, sf001)))
     assert " AS roas" in plan[:plan.index("REBALANCE")] and " AS roas" not in plan[plan.index("REBALANCE"):]
+
+
+def test_merged_rows_are_shuffled_once(spark, sf001, warehouse, monkeypatch):
+    plans, write = [], Warehouse.replace_partitions
+
+    def replace_partitions(wh, df, *rest):
+        plans.append(_plan(df))
+        return write(wh, df, *rest)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", replace_partitions)
+    maintenance.upsert_ad_group_days(spark, sf001, warehouse)
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "Exchange rangepartitioning(source" in plans[0]
