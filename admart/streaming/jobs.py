@@ -17,6 +17,7 @@ and ``wait=False`` to keep it running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from admart.operators.aggregate import REPORT_MEASURES, platform_kpis, sums
-from admart.operators.changes import campaign_changes, changed_reports
+from admart.operators.changes import campaign_changes, changed_reports, latest_changes
 from admart.operators.conform import SPECS, conform, union_feeds, with_row_metrics
 from admart.operators.history import latest_versions
 from admart.operators.quality import NOT_NULL_COLUMNS, failures_to_rows
 from admart.schemas import CAMPAIGN_KEY, EXPORT_TIME, MART_COLUMNS, PLATFORMS, RAW_TABLES
 from admart.sources.raw import RAW_SCHEMAS, check_schema, raw_path
-from admart.sources.tables import Warehouse, discard, stored
+from admart.sources.tables import Warehouse
 
 _DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -94,31 +95,32 @@ def streaming_platform_daily_totals(spark: SparkSession, raw_dir: str, warehouse
     return wh.read("platform_daily_totals")
 
 
-CHANGE_KEY = [*CAMPAIGN_KEY, "export_date"]
-
-
-def _add_batch(wh: Warehouse, name: str, rows: DataFrame, batch_id: int, keys: list[str]) -> None:
-    """Add a batch's rows to a table once, however often the batch is tried; they replace earlier ones of equal ``keys``."""
+def _add_batch(wh: Warehouse, name: str, rows: DataFrame, batch_id: int, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a batch's rows to a table once, however often the batch is tried; ``latest`` drops those that later batches replaced."""
     _, before = wh.latest(name)
     if before.marks.get("batch", -1) >= batch_id:
         return
     run = wh.write_run(rows.withColumn("batch", F.lit(batch_id)), name)
     wh.update(name, lambda latest: replace(latest, runs=latest.runs | {run: None}, marks={"batch": batch_id}))
-    wh.pack(name, shape=lambda packed: latest_versions(packed, keys, "batch"))
+    wh.pack(name, shape=latest)
+
+
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    return latest_versions(totals, CAMPAIGN_KEY, "batch")
 
 
 def _follow_campaigns(spark: SparkSession, raw_dir: str, wh: Warehouse, trigger: dict | None, wait: bool,
                       max_files_per_trigger: int | None) -> None:
     """Keep the last totals of every campaign, and its totals after each export day, as exports arrive.
 
-    A batch reads the totals of the campaigns in it and writes only these.
+    A batch reads the totals of the campaigns in it and writes only these.  The
+    new totals are taken from the changes as stored.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = latest_versions(wh.read("campaign_totals"), CAMPAIGN_KEY, "batch") if wh.exists("campaign_totals") else None
-        changes = stored(campaign_changes(batch, state))
-        _add_batch(wh, "campaign_changes", changes, batch_id, CHANGE_KEY)
-        _add_batch(wh, "campaign_totals", latest_versions(changes, CAMPAIGN_KEY, "export_date"), batch_id, CAMPAIGN_KEY)
-        discard(changes)
+        state = _latest_totals(wh.read("campaign_totals")) if wh.exists("campaign_totals") else None
+        _add_batch(wh, "campaign_changes", campaign_changes(batch, state), batch_id, latest_changes)
+        last = wh.read("campaign_changes").where((F.col("batch") == batch_id) & F.col("days").isNotNull())
+        _add_batch(wh, "campaign_totals", last, batch_id, _latest_totals)
 
     writer = conformed_stream(spark, raw_dir, max_files_per_trigger, keep_export_time=True).writeStream.foreachBatch(sink)
     _run(writer, "campaign_changes", wh, trigger, wait)
@@ -130,7 +132,7 @@ def streaming_campaign_summary(spark: SparkSession, raw_dir: str, warehouse: str
     """The lifetime campaign report, updated as rows arrive; a trigger writes only the campaigns that it touches."""
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
     _follow_campaigns(spark, raw_dir, wh, trigger, wait, max_files_per_trigger)
-    return changed_reports(latest_versions(wh.read("campaign_totals"), CAMPAIGN_KEY, "batch")).drop("export_date")
+    return changed_reports(_latest_totals(wh.read("campaign_totals").drop("days"))).drop("export_date")
 
 
 def campaign_report_changes(spark: SparkSession, raw_dir: str, warehouse: str | None = None,
@@ -142,7 +144,7 @@ def campaign_report_changes(spark: SparkSession, raw_dir: str, warehouse: str |
     """
     wh = Warehouse.for_source(spark, raw_dir, warehouse).child("streaming")
     _follow_campaigns(spark, raw_dir, wh, trigger, wait, max_files_per_trigger)
-    return changed_reports(latest_versions(wh.read("campaign_changes"), CHANGE_KEY, "batch"))
+    return changed_reports(latest_changes(wh.read("campaign_changes").drop("days")))
 
 
 def streaming_data_tests(spark: SparkSession, raw_dir: str, warehouse: str | None = None,

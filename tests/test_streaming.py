@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from admart.operators.aggregate import campaign_summary
+from admart.operators.aggregate import REPORT_MEASURES, campaign_summary
+from admart.operators.changes import campaign_changes
 from admart.operators.conform import with_row_metrics
 from admart.plans import checks, marts
 from admart.schemas import CAMPAIGN_KEY, RAW_TABLES
@@ -97,3 +100,17 @@ def test_retried_batch_counts_once(spark, sf001, warehouse):
         jobs._add_batch(wh, "t", rows.where("key = 'a'").withColumn("n", F.lit(n)) if batch else rows, batch, ["key"])
     found = jobs.latest_versions(wh.read("t"), ["key"], "batch")
     assert {(r["key"], r["n"]) for r in found.collect()} == {("a", 2), ("b", 1)} and wh.read("t").count() == 3
+
+
+def test_only_a_campaigns_last_change_carries_its_days(spark):
+    day = lambda d: dt.date(2025, 3, d)
+    columns = ["source", "campaign_id", "campaign_name", "date", "extracted_at", *REPORT_MEASURES.values()]
+    schema = "source string, campaign_id string, campaign_name string, date date, extracted_at timestamp, " + ", ".join(
+        f"{c} bigint" for c in columns[5:])
+    row = lambda reported, exported: ("google", "1", None, reported and day(reported), dt.datetime(2025, 3, exported, 12), *[1] * 9)
+    found = lambda changes: [(r.export_date, r.active_days, r.total_clicks, r.days and sorted(r.days)) for r in changes.orderBy("export_date").collect()]
+    first = campaign_changes(spark.createDataFrame([row(1, 2), row(2, 3), row(1, 3), row(None, 4)], schema), None)
+    assert found(first) == [(day(2), 1, 1, None), (day(3), 2, 3, None), (day(4), 2, 4, [day(1), day(2)])]
+    # Exported late, before the last stored export day: it counts on that day.
+    later = campaign_changes(spark.createDataFrame([row(2, 3), row(5, 3), row(6, 7)], schema), first.where("days IS NOT NULL"))
+    assert found(later) == [(day(4), 3, 6, None), (day(7), 4, 7, [day(1), day(2), day(5), day(6)])]
