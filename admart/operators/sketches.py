@@ -32,9 +32,9 @@ def _merged(over: Window | None = None) -> dict[str, Column]:
     return {name: (c.over(over) if over is not None else c) for name, c in merged.items()}
 
 
-def merge_sketches(sketches: DataFrame) -> DataFrame:
+def merge_sketches(sketches: DataFrame, keys: Sequence[str] = ("date", "source")) -> DataFrame:
     """One summary for each platform day out of several."""
-    return sketches.groupBy("date", "source").agg(*(c.alias(name) for name, c in _merged().items()))
+    return sketches.groupBy(*keys).agg(*(c.alias(name) for name, c in _merged().items()))
 
 
 def stats_by_range(sketches: DataFrame, days: Sequence[int] = (7, 30)) -> DataFrame:

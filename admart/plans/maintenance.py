@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -39,7 +39,6 @@ from admart.plans.marts import (
 )
 from admart.schemas import (
     EXPORT_TIME,
-    GRAIN,
     MART_COLUMNS,
     PLATFORM_SUMMARY_COLUMNS,
     PLATFORMS,
@@ -90,7 +89,7 @@ def backfill_mart_dates(spark: SparkSession, raw_dir: str, start: str = "2025-03
 MERGE_PARTITION = "platform_month"
 
 
-def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[DataFrame], DataFrame],
+def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, keys: Sequence[str], merge: Callable[[DataFrame, list[str]], DataFrame],
                files: DataFrame | None = None, marks: tuple[dict[str, int], dict[str, int]] | None = None) -> bool:
     """Replace the stored rows of the platforms and report months in ``incoming`` by ``merge`` of them and the new rows.
 
@@ -103,13 +102,17 @@ def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[D
     are the load marks that ``incoming`` was chosen by and the new ones: if
     another run has moved them, nothing is merged and the result is False.
 
-    Rows are shuffled once, into ranges of report dates of a platform: ``merge``
-    finds all rows of a day in one task, and a month ends up in few files.
+    Rows are shuffled once, into ranges of ``keys`` within a platform's month:
+    ``merge``, which gets the rows and the columns to group them by, finds all
+    rows of a key in one task, and a month ends up in few files.  With ad groups
+    as the first key, the days of one are stored side by side, and so take
+    little room in files and in the shuffles of later merges.
     """
     partition = F.concat_ws("_", "source", F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
-    schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
+    incoming = incoming.withColumn(MERGE_PARTITION, partition)
+    schema = T.StructType([*incoming.schema.fields[:-1], T.StructField(MERGE_PARTITION, T.StringType())])
     # Months since the first report: bounded by the calendar, whatever the number of rows.
-    touched = {r[0] for r in incoming.select(partition).distinct().collect()}
+    touched = {r[0] for r in incoming.select(MERGE_PARTITION).distinct().collect()}
     if not touched and wh.exists(name) and (files is None or files.isEmpty()):
         return True
     noted = [wh.write_run(files, name)] if files is not None else []
@@ -118,8 +121,8 @@ def merge_rows(incoming: DataFrame, wh: Warehouse, name: str, merge: Callable[[D
         if marks is not None and before.marks != marks[0]:
             return False
         stored = wh.read(name, schema=schema, version=before).where(F.col(MERGE_PARTITION).isin(*touched))
-        rows = stored.select(*incoming.columns).unionByName(incoming).repartitionByRange("source", "date")
-        merged = merge(rows).withColumn(MERGE_PARTITION, partition)
+        rows = stored.unionByName(incoming).repartitionByRange("source", MERGE_PARTITION, *keys)
+        merged = merge(rows, [*keys, "source", MERGE_PARTITION])
         if wh.replace_partitions(merged, name, MERGE_PARTITION, touched.__contains__, before, noted, marks and marks[1]):
             wh.pack(name)
             return True
@@ -132,7 +135,7 @@ def merge_latest(incoming: DataFrame, wh: Warehouse, name: str, files: DataFrame
     again leaves the table unchanged.
     """
     # Ad groups first: Spark sorts by the first key, and compares whole keys only where it is equal.
-    merge_rows(incoming, wh, name, lambda rows: latest_versions(rows, GRAIN[::-1]), files)
+    merge_rows(incoming, wh, name, ["ad_group_id", "campaign_id", "date"], latest_versions, files)
     schema = T.StructType([*incoming.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
     return wh.read(name, incoming.columns, schema=schema)
 
@@ -312,7 +315,7 @@ def ad_group_stats_by_range(spark: SparkSession, raw_dir: str, warehouse: str |
         _, before = wh.latest(name)
         rows, marks = _new_rows(staged_feeds(spark, raw_dir, keep_export_time=True), before.marks)
         added = daily_sketches(with_row_metrics(rows))
-        merged = (marks == before.marks and wh.exists(name)) or merge_rows(added, wh, name, merge_sketches, marks=(before.marks, marks))
+        merged = (marks == before.marks and wh.exists(name)) or merge_rows(added, wh, name, ["date"], merge_sketches, marks=(before.marks, marks))
     schema = T.StructType([*added.schema.fields, T.StructField(MERGE_PARTITION, T.StringType())])
     return stats_by_range(wh.read(name, added.columns, schema=schema))
 

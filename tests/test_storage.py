@@ -79,6 +79,20 @@ def test_merge_reads_only_new_files(spark, sf001, warehouse):
     assert merged.where("clicks = 77 AND extracted_at > '2029-12-31'").count() == days and merged.count() == first.count()
 
 
+def test_days_of_an_ad_group_are_stored_side_by_side(spark, warehouse):
+    days = spark.range(50 * 28).select(
+        F.date_add(F.lit("2025-03-01").cast("date"), (F.col("id") / 50).cast("int")).alias("date"), F.lit("google").alias("source"),
+        F.lit("c").alias("campaign_id"), (F.col("id") % 50).cast("string").alias("ad_group_id"), F.lit("2025-04-02").cast("timestamp").alias("extracted_at"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with exports too large for one task
+    try:
+        merged = maintenance.merge_latest(days, Warehouse(spark, warehouse), "t")
+        places = merged.select("ad_group_id", F.input_file_name()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert _same(merged, days) and places < 50 + files
+
+
 def test_versioned_store(spark, odd, warehouse):
     found = maintenance.versioned_mart_store(spark, odd, warehouse)
     staged = marts.staged_feeds(spark, odd, keep_export_time=True)
