@@ -76,8 +76,17 @@ def campaign_summary(mart: DataFrame) -> DataFrame:
     A renamed campaign gives one row per name; a NULL key part is its own
     group.  Reach is summed across ad groups and days and therefore counts a
     person once per ad-group day: an upper bound on unique reach.
+
+    Active days are counted from one bit for each day of a month, so a campaign
+    is shuffled as a row for each month and not for each day.
     """
-    return campaign_kpis(mart.groupBy(*CAMPAIGN_KEY).agg(*date_range(), *sums(REPORT_MEASURES, "total_")))
+    day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("date"))
+    monthly = mart.groupBy(*CAMPAIGN_KEY, F.trunc("date", "month").alias("month")).agg(
+        F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date"), F.bit_or(day).alias("days"),
+        *sums(REPORT_MEASURES, "total_"))
+    return campaign_kpis(monthly.groupBy(*CAMPAIGN_KEY).agg(
+        F.min("first_seen_date").alias("first_seen_date"), F.max("last_seen_date").alias("last_seen_date"),
+        F.coalesce(F.sum(F.bit_count("days")), F.lit(0)).alias("active_days"), *sums([f"total_{m}" for m in REPORT_MEASURES])))
 
 
 def campaign_kpis(campaign_totals: DataFrame, first: Sequence[str] = ()) -> DataFrame:

@@ -85,3 +85,8 @@ def test_merged_rows_are_shuffled_once(spark, sf001, warehouse, monkeypatch):
     monkeypatch.setattr(Warehouse, "replace_partitions", replace_partitions)
     maintenance.upsert_ad_group_days(spark, sf001, warehouse)
     assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "Exchange rangepartitioning(source" in plans[0]
+
+
+def test_campaign_days_are_counted_without_shuffling_each_day(spark, sf001):
+    exchanges = [line for line in _plan(marts.load_campaign_summary(spark, sf001)).splitlines() if "Exchange " in line]
+    assert len(exchanges) == 2 and not any("date#" in line for line in exchanges)
